@@ -17,8 +17,10 @@ The pricing rules:
   the lag being a hash of ``tid`` so that a retried task writes the same date.
 * The payment model is stored as spelled on the policy.
 
-Everything is one lazy plan: joins, an anti join against existing bills, a
-per-visit minimum and a projection. No treatment row passes through the driver.
+Pricing is one lazy plan: joins, an anti join against existing bills, a
+per-visit minimum and a projection. Jobs that write bills first checkpoint the
+billable rows, which fee allocation reads twice. No treatment row passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from pyspark.sql import types as T
 from chairside.functions.numbers import cents_half_even
 from chairside.operators.links import bounded_broadcast, unique_treatments
 from chairside.sources.tables import ClinicTables
+from chairside.sources.workspace import ensure_checkpoint_dir
 
 BILL_COLUMNS = ("bid", "tid", "billing_date", "treatment_cost", "consultation_fee",
                 "gross_amount", "insurance_amount", "patient_amount", "payment_model")
@@ -43,11 +46,19 @@ AMOUNT = T.DecimalType(10, 2)
 HUNDREDTH = Decimal("0.01")
 
 
-def billable_treatments(db: ClinicTables) -> DataFrame:
-    """Distinct billable treatments with everything pricing needs (``BILLABLE_COLUMNS``)."""
-    treatments = unique_treatments(
-        db.treatment_info.where(F.col("treatment_date").isNotNull()).select(
-            "tid", "treatment_date", "did", "tcid"), "did")
+def billable_treatments(db: ClinicTables, billed: DataFrame | None = None) -> DataFrame:
+    """Distinct billable treatments with everything pricing needs (``BILLABLE_COLUMNS``).
+
+    With ``billed`` (bills, or any frame with a ``tid`` column) treatments that
+    already have a bill are dropped first: the copies are removed and the anti
+    join done on one shuffle by ``tid``, before the joins move the rows again.
+    """
+    dated = db.treatment_info.where(F.col("treatment_date").isNotNull()).select(
+        "tid", "treatment_date", "did", "tcid")
+    if billed is None:
+        treatments = unique_treatments(dated, "did")
+    else:
+        treatments = skip_billed(unique_treatments(dated, "tid"), billed)
     visits = (db.consultation_info.where(F.col("consultation_fee").isNotNull())
               .select("cid", "insid", "consultation_fee"))
     policies = (db.insurance_info.where(F.col("payment_model").isNotNull())
@@ -137,12 +148,22 @@ def stamp_bills(rows: DataFrame, lag_days: int | Column | None = None) -> DataFr
 
 
 def price_bills(rows: DataFrame, charged_visits: DataFrame | None = None,
-                lag_days: int | Column | None = None) -> DataFrame:
-    """Turn billable rows into bills: allocate fees, split, stamp."""
+                lag_days: int | Column | None = None, materialize: bool = False) -> DataFrame:
+    """Turn billable rows into bills: allocate fees, split, stamp.
+
+    Fee allocation reads ``rows`` twice (for the per-visit minimum and for the
+    bills). With ``materialize`` the rows are computed once and saved as a
+    reliable checkpoint in the shared folder, so the join chain behind them is
+    not run twice; jobs that write bills use it.
+    """
+    if materialize:
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint()
     return stamp_bills(split_payment(allocate_visit_fee(rows, charged_visits)), lag_days)
 
 
-def new_bills(db: ClinicTables, fee_scope: str = "run", lag_days: int | Column | None = None) -> DataFrame:
+def new_bills(db: ClinicTables, fee_scope: str = "run", lag_days: int | Column | None = None,
+              materialize: bool = False) -> DataFrame:
     """Bills for every billable treatment that has none yet.
 
     ``fee_scope="run"`` charges a visit's fee to the earliest treatment billed in
@@ -151,19 +172,20 @@ def new_bills(db: ClinicTables, fee_scope: str = "run", lag_days: int | Column |
     """
     if fee_scope not in ("run", "visit"):
         raise ValueError("fee_scope must be 'run' or 'visit'")
-    rows = skip_billed(billable_treatments(db), db.billing_info)
+    rows = billable_treatments(db, db.billing_info)
     charged = billed_visits(db) if fee_scope == "visit" else None
-    return price_bills(rows, charged, lag_days)
+    return price_bills(rows, charged, lag_days, materialize)
 
 
-def rebuilt_bills(db: ClinicTables, lag_days: int | Column | None = None) -> DataFrame:
+def rebuilt_bills(db: ClinicTables, lag_days: int | Column | None = None,
+                  materialize: bool = False) -> DataFrame:
     """Bills for every billable treatment as if none had been billed."""
-    return price_bills(billable_treatments(db), None, lag_days)
+    return price_bills(billable_treatments(db), None, lag_days, materialize)
 
 
 def unbilled_billable_treatments(db: ClinicTables) -> DataFrame:
     """The billing backlog: billable treatments without a bill, with their pricing inputs."""
-    return skip_billed(billable_treatments(db), db.billing_info)
+    return billable_treatments(db, db.billing_info)
 
 
 def expected_shares(bills: DataFrame) -> DataFrame:

@@ -16,18 +16,31 @@ from pyspark.sql import functions as F
 
 from chairside.sources.schema import TABLES, references_from, references_to, table
 from chairside.sources.tables import ClinicTables
+from chairside.sources.workspace import ensure_checkpoint_dir
 
 
-def removed_keys(db: ClinicTables, start: str, keys: DataFrame) -> dict[str, DataFrame]:
+def removed_keys(db: ClinicTables, start: str, keys: DataFrame,
+                 materialize: bool = False) -> dict[str, DataFrame]:
     """Primary keys removed from each reached table when ``keys`` of ``start`` are deleted.
 
     ``keys`` has one column holding key values of ``start``. The result maps each
     table reached by the cascade (``start`` included) to a one-column DataFrame of
     its removed primary-key values.
+
+    With ``materialize`` every level is computed once and saved as a reliable
+    checkpoint in the shared folder before the next level reads it, so jobs that
+    use the key sets several times (writing each table, listing the changes) do
+    not recompute the chain and every level starts from a short plan.
     """
+    if materialize:
+        ensure_checkpoint_dir(keys.sparkSession)
+
+    def done(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if materialize else df
+
     start_key = table(start).key
-    removed = {start: keys.select(F.col(keys.columns[0]).alias(start_key))
-               .where(F.col(start_key).isNotNull()).distinct()}
+    removed = {start: done(keys.select(F.col(keys.columns[0]).alias(start_key))
+                           .where(F.col(start_key).isNotNull()).distinct())}
     order = [t.name for t in TABLES]
     for child in order[order.index(start) + 1:]:
         hits = []
@@ -36,7 +49,7 @@ def removed_keys(db: ClinicTables, start: str, keys: DataFrame) -> dict[str, Dat
             gone = removed[ref.parent].select(F.col(parent_key).alias(ref.column))
             hits.append(db.get(child).join(gone, ref.column, "left_semi").select(table(child).key))
         if hits:
-            removed[child] = reduce(DataFrame.union, hits).distinct()
+            removed[child] = done(reduce(DataFrame.union, hits).distinct())
     return removed
 
 

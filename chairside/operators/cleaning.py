@@ -47,7 +47,7 @@ def duplicate_patients(db: ClinicTables) -> DataFrame:
 
 def dedupe_patients(db: ClinicTables) -> ClinicTables:
     """Remove duplicate patients (see :func:`duplicate_patients`) and their whole history."""
-    return apply_removals(db, removed_keys(db, "patient_info", duplicate_patients(db).select("pid")))
+    return apply_removals(db, dedupe_removals(db))
 
 
 def blank_to_null(c: Column | str, null_placeholders: bool = False) -> Column:
@@ -84,18 +84,26 @@ def clean_text(db: ClinicTables) -> ClinicTables:
     return db.with_tables(**changes)
 
 
-def clean(db: ClinicTables) -> ClinicTables:
-    """De-duplicate patients with cascade, then clean text. Idempotent."""
-    return clean_text(dedupe_patients(db))
+def dedupe_removals(db: ClinicTables, materialize: bool = False) -> dict[str, DataFrame]:
+    """Keys removed from each table by patient de-duplication and its cascade."""
+    return removed_keys(db, "patient_info", duplicate_patients(db).select("pid"), materialize)
 
 
-def cleaning_changes(db: ClinicTables) -> DataFrame:
+def clean(db: ClinicTables, removed: dict[str, DataFrame] | None = None) -> ClinicTables:
+    """De-duplicate patients with cascade, then clean text. Idempotent.
+
+    ``removed`` may pass key sets already computed by :func:`dedupe_removals`.
+    """
+    return clean_text(apply_removals(db, dedupe_removals(db) if removed is None else removed))
+
+
+def cleaning_changes(db: ClinicTables, removed: dict[str, DataFrame] | None = None) -> DataFrame:
     """What :func:`clean` changes: ``table_name, key_value, column_name, new_value``.
 
     One row per removed row (``column_name`` and ``new_value`` NULL) and one per
     changed cell of a kept row; ``key_value`` is the row's first column.
     """
-    removed = removed_keys(db, "patient_info", duplicate_patients(db).select("pid"))
+    removed = dedupe_removals(db) if removed is None else removed
     frames = []
     for name, keys in removed.items():
         frames.append(keys.select(F.lit(name).alias("table_name"),

@@ -25,7 +25,7 @@ def bill_new_treatments(spark: SparkSession, db: ClinicTables, bills_path: str,
     """
     run_id = run_id or store.new_run_id()
     current = db.with_tables(billing_info=store.read_bills(spark, bills_path))
-    store.append_run(billing.new_bills(current, fee_scope), bills_path, run_id)
+    store.append_run(billing.new_bills(current, fee_scope, materialize=True), bills_path, run_id)
     return store.read_run(spark, bills_path, run_id)
 
 
@@ -63,7 +63,7 @@ def publish_rebuilt_bills(spark: SparkSession, db: ClinicTables, bills_path: str
     table never see a partial result, and switch over by opening the new path
     once this returns.
     """
-    store.append_run(billing.rebuilt_bills(db), bills_path, store.SEED_RUN)
+    store.append_run(billing.rebuilt_bills(db, materialize=True), bills_path, store.SEED_RUN)
     return store.read_bills(spark, bills_path)
 
 

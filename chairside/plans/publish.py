@@ -69,8 +69,9 @@ def load_clinic_tables(spark: SparkSession, path: str) -> DataFrame:
 def publish_cleaned_tables(db: ClinicTables, out: str) -> DataFrame:
     """Write the cleaned tables and the change list below ``out``; return the change list."""
     spark = db.patient_info.sparkSession
-    sinks.write_tables(cleaning.clean(db), out)
-    sinks.write_table(cleaning.cleaning_changes(db), out, CHANGES)
+    removed = cleaning.dedupe_removals(db, materialize=True)
+    sinks.write_tables(cleaning.clean(db, removed), out)
+    sinks.write_table(cleaning.cleaning_changes(db, removed), out, CHANGES)
     return spark.read.parquet(f"{out}/{CHANGES}.parquet")
 
 
@@ -91,7 +92,7 @@ def publish_purge(db: ClinicTables, out: str, cutoff: dt.date = PURGE_CUTOFF) ->
     """
     spark = db.patient_info.sparkSession
     old = db.consultation_info.where(F.col("visit_date") < F.lit(cutoff)).select("cid")
-    removed = cascade.removed_keys(db, "consultation_info", old)
+    removed = cascade.removed_keys(db, "consultation_info", old, materialize=True)
     sinks.write_tables(cascade.apply_removals(db, removed), out, tuple(removed))
     gone = reduce(DataFrame.unionByName, [
         keys.select(F.lit(name).alias("table_name"), F.col(table(name).key).cast("string").alias("key_value"))

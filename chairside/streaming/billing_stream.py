@@ -47,10 +47,10 @@ def bill_batch(db: ClinicTables, treatments_path: str, bills_path: str,
     earlier = (store.read_bills(spark, bills_path, with_run=True)
                .where(F.col(store.RUN_COLUMN) != run).drop(store.RUN_COLUMN))
     current = db.with_tables(treatment_info=batch, billing_info=earlier)
-    rows = billing.skip_billed(billing.billable_treatments(current), earlier)
+    rows = billing.billable_treatments(current, earlier)
     stored = spark.read.schema(table("treatment_info").schema).parquet(treatments_path)
     charged = billing.billed_visits(db.with_tables(treatment_info=stored, billing_info=earlier))
-    store.append_run(billing.price_bills(rows, charged), bills_path, run, replace=True)
+    store.append_run(billing.price_bills(rows, charged, materialize=True), bills_path, run, replace=True)
 
 
 def start_stream_billing(spark: SparkSession, db: ClinicTables, treatments_path: str,
