@@ -62,7 +62,7 @@ def visits_by_month(db: ClinicTables) -> DataFrame:
 
 def treatments_per_visit(db: ClinicTables) -> DataFrame:
     """Mean number of distinct treatments per visit, over visits with at least one."""
-    per_did = unique_treatments(db.treatment_info, "did").groupBy("did").agg(
+    per_did = unique_treatments(db.treatment_info, "did", "tid").groupBy("did").agg(
         F.count(F.lit(1)).alias("n"))
     per_cid = (per_did.join(db.diagnosis_info.select("did", "cid"), "did")
                .groupBy("cid").agg(F.sum("n").alias("n")))
@@ -93,8 +93,8 @@ def diagnosis_frequency(db: ClinicTables) -> DataFrame:
 
 
 def _treatments_per_diagnosis(db: ClinicTables) -> DataFrame:
-    """``did, n``: distinct treatment rows per diagnosis id."""
-    return unique_treatments(db.treatment_info, "did").groupBy("did").agg(
+    """``did, n``: distinct treatments per diagnosis id."""
+    return unique_treatments(db.treatment_info, "did", "tid").groupBy("did").agg(
         F.count(F.lit(1)).alias("n"))
 
 
@@ -149,7 +149,7 @@ def patient_funnel(db: ClinicTables) -> DataFrame:
 def _dated_treatment_delays(db: ClinicTables) -> DataFrame:
     """``tcid, delay`` for distinct dated treatments linked to a diagnosis and its visit."""
     treatments = unique_treatments(
-        db.treatment_info.where(F.col("treatment_date").isNotNull()), "did")
+        db.treatment_info.where(F.col("treatment_date").isNotNull()), "did", "tid", "treatment_date", "tcid")
     linked = (treatments
               .join(db.diagnosis_info.select("did", "cid"), "did")
               .join(db.consultation_info.select("cid", "visit_date"), "cid"))

@@ -27,7 +27,11 @@ def unique_rows(df: DataFrame, by: str) -> DataFrame:
 
 
 def unique_treatments(treatments: DataFrame, by: str = "did", *columns: str) -> DataFrame:
-    """Distinct treatment rows (optionally projected to ``columns``), partitioned on ``by``."""
+    """Distinct treatment rows (optionally projected to ``columns``), partitioned on ``by``.
+
+    Rows sharing a ``tid`` are exact copies, so projecting to the needed columns
+    (``tid`` among them) before de-duplicating gives the same rows and reads less.
+    """
     if columns:
         treatments = treatments.select(*dict.fromkeys((by, *columns)))
     return unique_rows(treatments, by)
