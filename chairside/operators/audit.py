@@ -33,7 +33,7 @@ def _to_patient(rows: DataFrame, db: ClinicTables) -> DataFrame:
 
 def _linked_bills(bills: DataFrame, db: ClinicTables, *treatment_columns: str) -> DataFrame:
     """Bills joined to their (distinct) treatment row, keeping ``treatment_columns``."""
-    treatments = unique_treatments(db.treatment_info, "tid", "did", "tcid", *treatment_columns)
+    treatments = unique_treatments(db.treatment_info, "did", "tcid", *treatment_columns)
     return bills.join(treatments, "tid")
 
 
@@ -52,7 +52,7 @@ def untreated_diagnoses(db: ClinicTables) -> DataFrame:
 
 def unbilled_treatments(db: ClinicTables) -> DataFrame:
     """Treatments of known patients with no bill, whatever kept billing from pricing them."""
-    treatments = unique_treatments(db.treatment_info, "tid", "treatment_date", "did", "tcid")
+    treatments = unique_treatments(db.treatment_info, "treatment_date", "did", "tcid")
     unbilled = treatments.join(db.billing_info.select("tid"), "tid", "left_anti")
     rows = _to_patient(unbilled.join(_catalog(db), "tcid"), db)
     return rows.select("tid", "treatment", "treatment_date", "pid", "patient_name")
@@ -131,7 +131,7 @@ def billing_reconciliation(db: ClinicTables) -> DataFrame:
     ``billing_date`` (before the treatment, more than 7 days after, or the
     treatment undated). The stored fee allocation is not checked.
     """
-    treatments = unique_treatments(db.treatment_info, "tid", "did", "tcid", "treatment_date")
+    treatments = unique_treatments(db.treatment_info, "did", "tcid", "treatment_date")
     policies = db.insurance_info.select("insid", F.col("payment_model").alias("policy_model"),
                                         "coverage_percentage", "discount_percentage",
                                         F.lit(True).alias("_policy"))

@@ -56,9 +56,9 @@ def billable_treatments(db: ClinicTables, billed: DataFrame | None = None) -> Da
     dated = db.treatment_info.where(F.col("treatment_date").isNotNull()).select(
         "tid", "treatment_date", "did", "tcid")
     if billed is None:
-        treatments = unique_treatments(dated, "did")
+        treatments = unique_treatments(dated)
     else:
-        treatments = skip_billed(unique_treatments(dated, "tid"), billed)
+        treatments = skip_billed(unique_treatments(dated), billed)
     visits = (db.consultation_info.where(F.col("consultation_fee").isNotNull())
               .select("cid", "insid", "consultation_fee"))
     policies = (db.insurance_info.where(F.col("payment_model").isNotNull())
@@ -81,7 +81,7 @@ def billed_visits(db: ClinicTables, bills: DataFrame | None = None) -> DataFrame
     """``cid`` of visits that already have a bill for any of their treatments."""
     bills = db.billing_info if bills is None else bills
     tids = bills.select("tid").distinct()
-    return (tids.join(unique_treatments(db.treatment_info, "tid", "did"), "tid")
+    return (tids.join(unique_treatments(db.treatment_info, "did"), "tid")
             .join(db.diagnosis_info.select("did", "cid"), "did")
             .select("cid").distinct())
 

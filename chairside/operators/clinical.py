@@ -62,8 +62,7 @@ def visits_by_month(db: ClinicTables) -> DataFrame:
 
 def treatments_per_visit(db: ClinicTables) -> DataFrame:
     """Mean number of distinct treatments per visit, over visits with at least one."""
-    per_did = unique_treatments(db.treatment_info, "did", "tid").groupBy("did").agg(
-        F.count(F.lit(1)).alias("n"))
+    per_did = _treatments_per_diagnosis(db)
     per_cid = (per_did.join(db.diagnosis_info.select("did", "cid"), "did")
                .groupBy("cid").agg(F.sum("n").alias("n")))
     per_visit = per_cid.join(db.consultation_info.select("cid"), "cid", "left_semi")
@@ -93,9 +92,13 @@ def diagnosis_frequency(db: ClinicTables) -> DataFrame:
 
 
 def _treatments_per_diagnosis(db: ClinicTables) -> DataFrame:
-    """``did, n``: distinct treatments per diagnosis id."""
-    return unique_treatments(db.treatment_info, "did", "tid").groupBy("did").agg(
-        F.count(F.lit(1)).alias("n"))
+    """``did, n``: distinct treatments per diagnosis id.
+
+    A distinct count is planned as a map-side partial aggregation on
+    ``(did, tid)`` and one shuffle by ``did``, which the next join on ``did`` reuses.
+    """
+    return (db.treatment_info.where(F.col("did").isNotNull())
+            .groupBy("did").agg(F.count_distinct("tid").alias("n")))
 
 
 def _diagnosis_pairs(diagnoses: DataFrame, db: ClinicTables) -> DataFrame:
@@ -149,7 +152,7 @@ def patient_funnel(db: ClinicTables) -> DataFrame:
 def _dated_treatment_delays(db: ClinicTables) -> DataFrame:
     """``tcid, delay`` for distinct dated treatments linked to a diagnosis and its visit."""
     treatments = unique_treatments(
-        db.treatment_info.where(F.col("treatment_date").isNotNull()), "did", "tid", "treatment_date", "tcid")
+        db.treatment_info.where(F.col("treatment_date").isNotNull()), "did", "treatment_date", "tcid")
     linked = (treatments
               .join(db.diagnosis_info.select("did", "cid"), "did")
               .join(db.consultation_info.select("cid", "visit_date"), "cid"))

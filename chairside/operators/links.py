@@ -2,10 +2,11 @@
 
 Two concerns live here:
 
-* ``treatment_info`` may hold exact copies of a row. Every job counts such copies
-  once. The copies are dropped right after hash-partitioning the table on the key
-  of the next join, so the de-duplication reuses that join's shuffle instead of
-  adding one.
+* ``treatment_info`` may hold exact copies of a row, and a row may be copied
+  very many times. Every job counts copies once. They are collapsed by a
+  per-``tid`` aggregation whose partial step runs before the shuffle, so however
+  many copies a row has, each map task sends one of them; the result comes out
+  hash-partitioned and sorted by ``tid``, ready for a join on it.
 * Only the two fixed-size dimensions (departments and the price catalog) may be
   broadcast, and only after a row count proves them small; otherwise Spark's own
   size-based planning (and AQE at run time) picks the join.
@@ -21,20 +22,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 50_000
 
 
-def unique_rows(df: DataFrame, by: str) -> DataFrame:
-    """Drop exact duplicate rows of ``df``, hash-partitioned on ``by`` for the next join."""
-    return df.repartition(by).dropDuplicates()
+def unique_treatments(treatments: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``tid`` with ``columns`` (all columns when none are named).
 
-
-def unique_treatments(treatments: DataFrame, by: str = "did", *columns: str) -> DataFrame:
-    """Distinct treatment rows (optionally projected to ``columns``), partitioned on ``by``.
-
-    Rows sharing a ``tid`` are exact copies, so projecting to the needed columns
-    (``tid`` among them) before de-duplicating gives the same rows and reads less.
+    Rows sharing a ``tid`` are exact copies, so each column's minimum over the
+    copies is the row's value; the minimum is partially aggregated map-side.
     """
-    if columns:
-        treatments = treatments.select(*dict.fromkeys((by, *columns)))
-    return unique_rows(treatments, by)
+    keep = [c for c in (columns or treatments.columns) if c != "tid"]
+    return treatments.groupBy("tid").agg(*[F.min(c).alias(c) for c in keep])
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

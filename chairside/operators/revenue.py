@@ -88,7 +88,7 @@ def _bills_per_tcid(db: ClinicTables) -> DataFrame:
     """Bill count and gross sum per catalog id, over bills linked to a treatment."""
     per_tid = db.billing_info.groupBy("tid").agg(F.count(F.lit(1)).alias("n"),
                                                  F.sum("gross_amount").alias("gross"))
-    treatments = unique_treatments(db.treatment_info, "tid", "tcid")
+    treatments = unique_treatments(db.treatment_info, "tcid")
     return (per_tid.join(treatments, "tid")
             .groupBy("tcid").agg(F.sum("n").alias("n"), F.sum("gross").alias("gross")))
 
@@ -123,7 +123,7 @@ def bills_per_patient(db: ClinicTables) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("gross_amount").alias("gross"),
         F.sum("insurance_amount").alias("insurance"), F.sum("patient_amount").alias("patient"))
     sums = [F.sum(c).alias(c) for c in ("n", "gross", "insurance", "patient")]
-    per_did = (per_tid.join(unique_treatments(db.treatment_info, "tid", "did"), "tid")
+    per_did = (per_tid.join(unique_treatments(db.treatment_info, "did"), "tid")
                .groupBy("did").agg(*sums))
     per_cid = (per_did.join(db.diagnosis_info.select("did", "cid"), "did")
                .groupBy("cid").agg(*sums))
