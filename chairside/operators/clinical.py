@@ -226,10 +226,16 @@ def idle_doctors(db: ClinicTables) -> DataFrame:
 
 
 def treatment_rate_by_doctor(db: ClinicTables) -> DataFrame:
-    """Share of treated diagnosis-treatment pairs per (doctor name, diagnosis label)."""
-    diagnoses = (db.diagnosis_info.select("did", "docid", "diagnosis")
-                 .join(db.doctor_info.select("docid", F.col("name").alias("doctor_name")), "docid"))
-    pairs = _diagnosis_pairs(diagnoses, db)
+    """Share of treated diagnosis-treatment pairs per (doctor name, diagnosis label).
+
+    Pairs are summed per ``(docid, diagnosis)`` before doctors are joined, so the
+    doctor join sees one row per doctor and label, not one per diagnosis.
+    """
+    pairs = (_diagnosis_pairs(db.diagnosis_info.where(F.col("docid").isNotNull())
+                              .select("did", "docid", "diagnosis"), db)
+             .groupBy("docid", "diagnosis").agg(F.sum("pairs").alias("pairs"),
+                                                F.sum("treated").alias("treated"))
+             .join(db.doctor_info.select("docid", F.col("name").alias("doctor_name")), "docid"))
     grouped = group_labels(pairs, ["doctor_name", "diagnosis"], {
         "total_cases": ("sum", F.col("pairs")), "treated_cases": ("sum", F.col("treated"))})
     return (grouped
