@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from chairside.functions.labels import group_labels
+from chairside.functions.numbers import round_ratio
 from chairside.functions.people import patient_name
 from chairside.operators.billing import expected_shares
 from chairside.operators.links import bounded_broadcast, unique_treatments
@@ -162,3 +165,39 @@ def billing_reconciliation(db: ClinicTables) -> DataFrame:
     )
     return (rows.select("bid", "tid", F.explode(F.array_compact(checks)).alias("check"))
             .distinct())
+
+
+def policy_mismatch_visits(db: ClinicTables) -> DataFrame:
+    """Visits billed to a policy that belongs to another patient.
+
+    A visit reaches a patient both directly and through its policy, and nothing in
+    the schema forces the two to agree. Lists visits whose policy exists and names
+    a patient (not a group policy) other than the visit's own patient.
+    """
+    policies = db.insurance_info.where(F.col("pid").isNotNull()).select(
+        "insid", F.col("pid").alias("policy_pid"))
+    visits = db.consultation_info.where(F.col("pid").isNotNull()).select("cid", "pid", "insid", "visit_date")
+    return (visits.join(policies, "insid")
+            .where(F.col("pid") != F.col("policy_pid"))
+            .select("cid", "visit_date", "pid", "insid", "policy_pid"))
+
+
+def billing_lag_stats(db: ClinicTables) -> DataFrame:
+    """Days from treatment to bill per payment-model group: bills, mean (2 dp), min and max.
+
+    Bills are joined exactly to their (distinct) treatment; bills of undated
+    treatments count in ``bills`` but not in the day statistics.
+    """
+    lag = F.datediff("billing_date", "treatment_date")
+    rows = (db.billing_info.select("tid", "billing_date", "payment_model")
+            .join(unique_treatments(db.treatment_info, "treatment_date"), "tid")
+            .withColumn("lag", lag))
+    grouped = group_labels(rows, ["payment_model"], {
+        "bills": ("count", None), "lag_sum": ("sum", F.col("lag")), "lag_n": ("count", F.col("lag")),
+        "min_lag": ("min", F.col("lag")), "max_lag": ("max", F.col("lag"))})
+    return (grouped.select("payment_model", F.col("bills").cast("long").alias("bills"),
+                           round_ratio(F.col("lag_sum"), F.col("lag_n"), 2, T.DecimalType(12, 2), scale=0)
+                           .alias("avg_lag_days"),
+                           F.col("min_lag").cast("int").alias("min_lag_days"),
+                           F.col("max_lag").cast("int").alias("max_lag_days"))
+            .orderBy(F.desc("bills"), F.asc_nulls_first("payment_model")))

@@ -160,3 +160,38 @@ def approx_patients_by_month(db: ClinicTables, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("pid", rsd).cast(LONG).alias("patients"))
             .orderBy("month"))
 
+
+
+def revenue_by_month(db: ClinicTables) -> DataFrame:
+    """Bills, gross, insurer and patient sums per billing month ``YYYY-MM``, in month order."""
+    b = db.billing_info
+    return (b.groupBy(F.date_format("billing_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("bills"),
+                 F.sum("gross_amount").cast(TOTAL).alias("gross_revenue"),
+                 F.sum("insurance_amount").cast(TOTAL).alias("insurance_revenue"),
+                 F.sum("patient_amount").cast(TOTAL).alias("patient_revenue"))
+            .orderBy(F.asc_nulls_first("month")))
+
+
+def doctor_revenue(db: ClinicTables) -> DataFrame:
+    """Bills and billed gross per (doctor name, department) group, highest first.
+
+    Bills are linked through their treatment to the diagnosing doctor and the
+    doctor's department; sums are rolled up per treatment, then per diagnosis, then
+    per doctor before the names are attached.
+    """
+    per_tid = db.billing_info.groupBy("tid").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.sum("gross_amount").alias("gross"))
+    per_did = (per_tid.join(unique_treatments(db.treatment_info, "did"), "tid")
+               .groupBy("did").agg(F.sum("n").alias("n"), F.sum("gross").alias("gross")))
+    per_doc = (per_did.join(db.diagnosis_info.select("did", "docid"), "did")
+               .groupBy("docid").agg(F.sum("n").alias("n"), F.sum("gross").alias("gross")))
+    depts = bounded_broadcast(db.dept_info.select("deptid", F.col("name").alias("department")))
+    doctors = (db.doctor_info.select("docid", F.col("name").alias("doctor_name"), "deptid")
+               .join(depts, "deptid").join(per_doc, "docid"))
+    grouped = group_labels(doctors, ["doctor_name", "department"],
+                           {"bills": ("sum", F.col("n")), "gross": ("sum", F.col("gross"))})
+    return (grouped.select("doctor_name", "department", F.col("bills").cast(LONG).alias("bills"),
+                           F.col("gross").cast(TOTAL).alias("gross_revenue"))
+            .orderBy(F.desc("gross_revenue"), F.asc_nulls_first("doctor_name"),
+                     F.asc_nulls_first("department")))

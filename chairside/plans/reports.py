@@ -123,6 +123,14 @@ def approx_patients_by_month(spark: SparkSession, path: str) -> DataFrame:
     return revenue.approx_patients_by_month(_db(spark, path))
 
 
+def revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.revenue_by_month(_db(spark, path))
+
+
+def doctor_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.doctor_revenue(_db(spark, path))
+
+
 # Audits.
 def untreated_diagnoses(spark: SparkSession, path: str) -> DataFrame:
     return audit.untreated_diagnoses(_db(spark, path))
@@ -148,6 +156,14 @@ def nonpositive_patient_amounts(spark: SparkSession, path: str) -> DataFrame:
     return audit.nonpositive_patient_amounts(_db(spark, path))
 
 
+def policy_mismatch_visits(spark: SparkSession, path: str) -> DataFrame:
+    return audit.policy_mismatch_visits(_db(spark, path))
+
+
+def billing_lag_stats(spark: SparkSession, path: str) -> DataFrame:
+    return audit.billing_lag_stats(_db(spark, path))
+
+
 def billing_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return audit.billing_reconciliation(_db(spark, path))
 
