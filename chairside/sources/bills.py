@@ -56,3 +56,10 @@ def append_run(bills: DataFrame, path: str, run_id: str, replace: bool = False)
     """
     mode = "overwrite" if replace else "errorifexists"
     bills.select(*table("billing_info").column_names).write.mode(mode).parquet(run_path(path, run_id))
+
+
+def append_bills(bills: DataFrame, path: str, run_id: str | None = None) -> str:
+    """Append ``bills`` to the bills table at ``path`` as a new run; returns the run id."""
+    run_id = run_id or new_run_id()
+    append_run(bills, path, run_id)
+    return run_id
