@@ -35,21 +35,22 @@ def publish_loaded_tables(spark: SparkSession, source: str, out: str) -> DataFra
     ``table_name, key_value, column_name, rule``.
     """
     db = load_tables(spark, source)
-    quarantine, stats = [], []
+    accepted, quarantine, stats = {}, [], []
     for spec in TABLES:
         flagged = db.get(spec.name).withColumn("_rules", integrity.rule_checks(spec))
         broken = F.size("_rules") > 0
-        accepted = flagged.where(~broken).drop("_rules").dropDuplicates()
-        sinks.write_table(accepted, out, spec.name)
+        accepted[spec.name] = flagged.where(~broken).drop("_rules").dropDuplicates()
         quarantine.append(flagged.where(broken).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("string").alias("key_value"),
             F.explode("_rules").alias("v")).select("table_name", "key_value", "v.column_name", "v.rule"))
         read = flagged.agg(F.count(F.lit(1)).alias("rows_read"),
                            F.count_if(broken).alias("rows_rejected"))
-        written = read_table(spark, out, spec.name).agg(F.count(F.lit(1)).alias("rows_written"))
-        stats.append(_one_row_stats(spec.name, read, written))
-    sinks.write_table(reduce(DataFrame.unionByName, quarantine), out, QUARANTINE)
-    return reduce(DataFrame.unionByName, stats)
+        stats.append((spec.name, read))
+    accepted[QUARANTINE] = reduce(DataFrame.unionByName, quarantine)
+    sinks.write_frames(accepted, out)
+    return reduce(DataFrame.unionByName, [
+        _one_row_stats(name, read, read_table(spark, out, name).agg(F.count(F.lit(1)).alias("rows_written")))
+        for name, read in stats])
 
 
 def _one_row_stats(name: str, read: DataFrame, written: DataFrame) -> DataFrame:
@@ -150,25 +151,34 @@ def rekey_patients(spark: SparkSession, path: str) -> DataFrame:
 def publish_consistent_tables(spark: SparkSession, db: ClinicTables, out: str) -> DataFrame:
     """Delete every row with a dangling reference, and everything depending on it.
 
-    Tables are handled in topological order, each against the *written* survivors
-    of its parents, so one pass reaches the fixed point and every level starts
-    from a short plan. Returns ``table_name, rows_before, rows_after``.
+    Tables are handled level by level along the references, each against the
+    *written* survivors of its parents, so one pass reaches the fixed point and
+    every level starts from a short plan. Returns ``table_name, rows_before, rows_after``.
     """
     survivors: dict[str, DataFrame] = {}
+    depth: dict[str, int] = {}
+    for spec in TABLES:
+        depth[spec.name] = 1 + max((depth[r.parent] for r in references_from(spec.name)), default=-1)
+    for level in sorted(set(depth.values())):
+        names = [spec.name for spec in TABLES if depth[spec.name] == level]
+        frames = {}
+        for name in names:
+            kept = db.get(name)
+            for i, ref in enumerate(references_from(name)):
+                parent_key = table(ref.parent).key
+                ok = f"_ok{i}"
+                parents = (survivors[ref.parent].select(F.col(parent_key).alias(ref.column))
+                           .where(F.col(ref.column).isNotNull()).distinct().withColumn(ok, F.lit(1)))
+                kept = (kept.join(parents, ref.column, "left")
+                        .where(F.col(ref.column).isNull() | F.col(ok).isNotNull()).drop(ok))
+            frames[name] = kept.select(*table(name).column_names)
+        # Tables of one level depend only on lower levels, so they are written together.
+        sinks.write_frames(frames, out)
+        for name in names:
+            survivors[name] = read_table(spark, out, name)
     stats = []
     for spec in TABLES:
-        df = db.get(spec.name)
-        kept = df
-        for i, ref in enumerate(references_from(spec.name)):
-            parent_key = table(ref.parent).key
-            ok = f"_ok{i}"
-            parents = (survivors[ref.parent].select(F.col(parent_key).alias(ref.column))
-                       .where(F.col(ref.column).isNotNull()).distinct().withColumn(ok, F.lit(1)))
-            kept = (kept.join(parents, ref.column, "left")
-                    .where(F.col(ref.column).isNull() | F.col(ok).isNotNull()).drop(ok))
-        sinks.write_table(kept.select(*spec.column_names), out, spec.name)
-        survivors[spec.name] = read_table(spark, out, spec.name)
-        before = df.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("_k", F.lit(1))
+        before = db.get(spec.name).agg(F.count(F.lit(1)).alias("rows_before")).withColumn("_k", F.lit(1))
         after = survivors[spec.name].agg(F.count(F.lit(1)).alias("rows_after")).withColumn("_k", F.lit(1))
         stats.append(before.join(after, "_k").select(F.lit(spec.name).alias("table_name"),
                                                      "rows_before", "rows_after"))
