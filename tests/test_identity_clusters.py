@@ -29,12 +29,10 @@ def brute_force(patients):
                     parent[max(a, b)] = min(a, b)
             else:
                 owner[k] = p["pid"]
-    linked = {p["pid"] for p in patients
-              if any(find(q["pid"]) == find(p["pid"]) for q in patients if q["pid"] != p["pid"])}
     groups = {}
-    for pid in linked:
-        groups.setdefault(find(pid), []).append(pid)
-    return {pid: (min(g), len(g)) for g in groups.values() for pid in g}
+    for p in patients:
+        groups.setdefault(find(p["pid"]), []).append(p["pid"])
+    return {pid: (min(g), len(g)) for g in groups.values() if len(g) > 1 for pid in g}
 
 
 def test_long_chain_and_mixed_links(spark):
