@@ -20,7 +20,7 @@ from chairside.sources.workspace import ensure_checkpoint_dir
 
 
 def removed_keys(db: ClinicTables, start: str, keys: DataFrame,
-                 materialize: bool = False) -> dict[str, DataFrame]:
+                 materialize: bool = False, through: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Primary keys removed from each reached table when ``keys`` of ``start`` are deleted.
 
     ``keys`` has one column holding key values of ``start``. The result maps each
@@ -30,7 +30,8 @@ def removed_keys(db: ClinicTables, start: str, keys: DataFrame,
     With ``materialize`` every level is computed once and saved as a reliable
     checkpoint in the shared folder before the next level reads it, so jobs that
     use the key sets several times (writing each table, listing the changes) do
-    not recompute the chain and every level starts from a short plan.
+    not recompute the chain and every level starts from a short plan. With
+    ``through`` the walk stops after the named tables.
     """
     if materialize:
         ensure_checkpoint_dir(keys.sparkSession)
@@ -43,6 +44,8 @@ def removed_keys(db: ClinicTables, start: str, keys: DataFrame,
                            .where(F.col(start_key).isNotNull()).distinct())}
     order = [t.name for t in TABLES]
     for child in order[order.index(start) + 1:]:
+        if through is not None and child not in through:
+            continue
         hits = []
         for ref in [r for r in references_from(child) if r.parent in removed]:
             parent_key = table(ref.parent).key

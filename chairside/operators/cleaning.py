@@ -97,6 +97,21 @@ def clean(db: ClinicTables, removed: dict[str, DataFrame] | None = None) -> Clin
     return clean_text(apply_removals(db, dedupe_removals(db) if removed is None else removed))
 
 
+def clean_patients_and_visits(db: ClinicTables) -> ClinicTables:
+    """Patients and visits exactly as :func:`clean` leaves them; other tables as stored.
+
+    The cascade removes a diagnosis exactly when its visit is removed, a treatment
+    when its diagnosis is, and a bill when its treatment is. Reports that reach
+    diagnoses, treatments and bills only by joining them to a kept visit therefore
+    give the same answer on this bundle as on the fully cleaned one, without the
+    semi and anti joins over the three largest tables.
+    """
+    removed = removed_keys(db, "patient_info", duplicate_patients(db).select("pid"),
+                           through=("insurance_info", "consultation_info"))
+    return clean_text(apply_removals(db, removed)).with_tables(
+        diagnosis_info=db.diagnosis_info, treatment_info=db.treatment_info)
+
+
 def cleaning_changes(db: ClinicTables, removed: dict[str, DataFrame] | None = None) -> DataFrame:
     """What :func:`clean` changes: ``table_name, key_value, column_name, new_value``.
 

@@ -206,21 +206,23 @@ def department_delete_check(spark: SparkSession, path: str) -> DataFrame:
     return cascade.delete_impact(db, "dept_info", first)
 
 
-# Reports on cleaned tables (cleaned in the plan, nothing written).
+# Reports on cleaned tables (cleaned in the plan, nothing written). Each reaches
+# diagnoses, treatments and bills only through a kept visit, so cleaning patients
+# and visits gives the answer of the full cleaning.
 def cleaned_patient_funnel(spark: SparkSession, path: str) -> DataFrame:
-    return clinical.patient_funnel(cleaning.clean(_db(spark, path)))
+    return clinical.patient_funnel(cleaning.clean_patients_and_visits(_db(spark, path)))
 
 
 def cleaned_patients_by_location(spark: SparkSession, path: str) -> DataFrame:
-    return clinical.patients_by_location(cleaning.clean(_db(spark, path)))
+    return clinical.patients_by_location(cleaning.clean_patients_and_visits(_db(spark, path)))
 
 
 def cleaned_top_complaints(spark: SparkSession, path: str) -> DataFrame:
-    return clinical.top_complaints(cleaning.clean(_db(spark, path)))
+    return clinical.top_complaints(cleaning.clean_patients_and_visits(_db(spark, path)))
 
 
 def cleaned_revenue_by_patient(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.revenue_by_patient(cleaning.clean(_db(spark, path)))
+    return revenue.revenue_by_patient(cleaning.clean_patients_and_visits(_db(spark, path)))
 
 
 # Identity resolution.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chairside.operators import cascade, cleaning, integrity
 from chairside.plans import publish
 from chairside.sources.workspace import fresh_path
-from tests.helpers import make_db
+from tests.helpers import D, make_db
 
 # Invented patients: P10 and P9 share a phone number; two patients have none.
 PATIENTS = [{"pid": "P10", "contact_no": "555-0100", "address": "  "},
@@ -103,3 +103,15 @@ def test_repaired_tables_have_no_orphans(spark):
     from chairside.sources.tables import load_tables
     repaired = load_tables(spark, out)
     assert integrity.orphan_rows(repaired).count() == 0
+
+
+def test_reports_on_cleaned_patients_and_visits_match_full_cleaning(spark):
+    from chairside.operators import clinical, revenue
+
+    db = _history(spark).with_tables(billing_info=spark.createDataFrame(
+        [("B3", "T3", None, None, None, D(1), D(1), D(0), "x"), ("B4", "T4", None, None, None, D(2), D(1), D(1), "x")],
+        _history(spark).billing_info.schema))
+    full, reduced = cleaning.clean(db), cleaning.clean_patients_and_visits(db)
+    for report in (clinical.patient_funnel, revenue.revenue_by_patient, clinical.top_complaints,
+                   clinical.patients_by_location):
+        assert sorted(map(repr, report(full).collect())) == sorted(map(repr, report(reduced).collect()))
