@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, used to check them against an independent engine.
+"""Each job's answer stated in SQL, kept beside the job to check it with a second engine.
 
 Each ``<query>.sql`` file next to the code of a job states, in DuckDB SQL over the
 clinic tables registered as views under their names, exactly what that job
@@ -13,7 +13,7 @@ from importlib import resources
 PACKAGES = ("chairside.operators", "chairside.plans", "chairside.streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def answer_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every ``.sql`` file in the job packages."""
     found: dict[str, str] = {}
     for package in PACKAGES:

@@ -1,7 +1,7 @@
-"""Grouping on text labels the way the clinic's database compares text.
+"""Grouping on text labels, ignoring case and trailing spaces.
 
-The source database compares text ignoring case and trailing spaces, so
-``'Oakridge'``, ``'oakridge'`` and ``'Oakridge  '`` are one group. Leading spaces
+Labels typed by hand come in case and padding variants, so ``'Oakridge'``,
+``'oakridge'`` and ``'Oakridge  '`` are one group. Leading spaces
 and accents still matter. A group is shown by its smallest stored variant in
 binary (byte) order, which is Spark's native string order.
 

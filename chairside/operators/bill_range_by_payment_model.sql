@@ -1,5 +1,5 @@
 -- bill range by payment model
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT min(payment_model) AS payment_model, max(gross_amount) AS max_bill, min(gross_amount) AS min_bill
 FROM billing_info
 GROUP BY lower(rtrim(payment_model))

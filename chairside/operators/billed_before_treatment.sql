@@ -1,5 +1,5 @@
 -- billed before treatment
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info)
 SELECT b.bid, b.tid, tc.treatment, b.billing_date, t.treatment_date, p.pid, p.first_name || ' ' || p.last_name AS patient_name
 FROM billing_info b

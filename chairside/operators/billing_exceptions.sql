@@ -1,5 +1,5 @@
 -- billing exceptions
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info),
 linked AS (
     SELECT b.bid, b.tid, b.billing_date, b.insurance_amount, b.patient_amount,

@@ -1,5 +1,5 @@
 -- billing lag stats
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT tid, treatment_date FROM treatment_info),
 r AS (
     SELECT b.payment_model, date_diff('day', t.treatment_date, b.billing_date) AS lag

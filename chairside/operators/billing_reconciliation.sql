@@ -1,5 +1,5 @@
 -- billing reconciliation
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT tid, did, tcid, treatment_date FROM treatment_info),
 r AS (
     SELECT b.bid, b.tid, b.billing_date, b.treatment_cost, b.consultation_fee, b.gross_amount,

@@ -1,5 +1,5 @@
 -- cleaned patient funnel
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH dups AS (
     SELECT p.pid, k.kept_pid, p.contact_no
     FROM patient_info p

@@ -1,9 +1,9 @@
 """Cleaning: patient de-duplication with cascade, blank text to NULL, one spelling fix.
 
-De-duplication looks only at the contact number, exactly as the clinic's
-cleaning script does: relatives sharing a phone, or patients whose number is
-the empty string, count as duplicates, and the removed patient's policies,
-visits, diagnoses, treatments and bills are deleted, not merged.
+De-duplication looks only at the contact number: relatives sharing a phone, or
+patients whose number is the empty string, count as duplicates, and the removed
+patient's policies, visits, diagnoses, treatments and bills are deleted, not
+merged.
 :func:`chairside.operators.cascade.delete_impact` previews that loss.
 """
 
@@ -24,8 +24,8 @@ BLANK_COLUMNS = {
     "diagnosis_info": ("investigation",),
     "treatment_info": ("prescription",),
 }
-# Lower-cased, trimmed forms the cleaning step looks at. Only the blank one is
-# nulled; the placeholders are merely trimmed, as in the original script.
+# Lower-cased, trimmed forms the cleaning step looks at. Only the blank one becomes
+# NULL; placeholders are merely trimmed unless null_placeholders is set.
 BLANK_FORMS = ("", "na", "n/a", "unknown")
 # Known spellings of one chief complaint and its canonical form.
 COMPLAINT_VARIANTS = ("receeding gums", "receding gums")

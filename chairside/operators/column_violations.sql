@@ -1,5 +1,5 @@
 -- column violations
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT DISTINCT table_name, key_value, column_name, rule FROM (
     SELECT 'patient_info' AS table_name, CAST(pid AS VARCHAR) AS key_value, 'pid' AS column_name, 'not_null' AS rule FROM patient_info WHERE pid IS NULL
     UNION ALL

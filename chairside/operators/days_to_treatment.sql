@@ -1,5 +1,5 @@
 -- days to treatment
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info WHERE treatment_date IS NOT NULL),
 r AS (
     SELECT tc.treatment, date_diff('day', c.visit_date, t.treatment_date) AS delay

@@ -1,5 +1,5 @@
 -- department delete check
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH r_dept AS (SELECT min(deptid) AS deptid FROM dept_info),
 r_doctor AS (SELECT DISTINCT docid FROM doctor_info WHERE deptid IN (SELECT deptid FROM r_dept)),
 r_diagnosis AS (SELECT DISTINCT did FROM diagnosis_info WHERE docid IN (SELECT docid FROM r_doctor)),

@@ -1,5 +1,5 @@
 -- diagnosis by age gender
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH r AS (
     SELECT p.gender, d.diagnosis, CASE WHEN p.dob IS NULL THEN NULL ELSE (20240601 - (year(p.dob) * 10000 + month(p.dob) * 100 + day(p.dob))) // 10000 END AS age
     FROM diagnosis_info d

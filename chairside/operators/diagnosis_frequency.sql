@@ -1,5 +1,5 @@
 -- diagnosis frequency
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT min(diagnosis) AS diagnosis, count(*) AS cases
 FROM diagnosis_info
 GROUP BY lower(rtrim(diagnosis))

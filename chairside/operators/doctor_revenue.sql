@@ -1,5 +1,5 @@
 -- doctor revenue
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info),
 r AS (
     SELECT doc.name AS doctor_name, dp.name AS department, b.gross_amount

@@ -1,5 +1,5 @@
 -- doctor workload
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH r AS (
     SELECT doc.name AS doctor_name, dp.name AS department, d.did
     FROM doctor_info doc

@@ -1,5 +1,5 @@
 -- duplicate bills
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info),
 bb AS (
     SELECT tid, count(*) AS billing_count, string_agg(bid, ',' ORDER BY bid) AS duplicate_bids

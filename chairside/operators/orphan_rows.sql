@@ -1,5 +1,5 @@
 -- orphan rows
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT DISTINCT table_name, key_value, column_name, missing_value FROM (
     SELECT 'insurance_info' AS table_name, CAST(x.insid AS VARCHAR) AS key_value, 'pid' AS column_name, CAST(x.pid AS VARCHAR) AS missing_value FROM insurance_info x WHERE x.pid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM patient_info y WHERE y.pid = x.pid)
     UNION ALL

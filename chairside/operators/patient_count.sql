@@ -1,4 +1,4 @@
 -- patient count
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT count(*) AS total_patients
 FROM patient_info

@@ -1,5 +1,5 @@
 -- patient funnel
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH visited AS (
     SELECT DISTINCT pid FROM consultation_info WHERE pid IS NOT NULL
 ),

@@ -1,5 +1,5 @@
 -- patients by age
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH a AS (
     SELECT CASE WHEN dob IS NULL THEN NULL ELSE (20240601 - (year(dob) * 10000 + month(dob) * 100 + day(dob))) // 10000 END AS age
     FROM patient_info

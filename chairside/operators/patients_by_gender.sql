@@ -1,5 +1,5 @@
 -- patients by gender
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT min(gender) AS gender, count(*) AS patient_count
 FROM patient_info
 GROUP BY lower(rtrim(gender))

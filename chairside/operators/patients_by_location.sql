@@ -1,5 +1,5 @@
 -- patients by location
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT min(address) AS address, count(*) AS patient_count
 FROM patient_info
 WHERE address IS NOT NULL

@@ -1,5 +1,5 @@
 -- revenue by patient
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info),
 r AS (
     SELECT p.pid, p.first_name || ' ' || p.last_name AS patient_name, b.gross_amount, b.insurance_amount, b.patient_amount

@@ -1,5 +1,5 @@
 -- revenue by payment model
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH g AS (
     SELECT min(payment_model) AS payment_model, count(*) AS total_bills, sum(gross_amount) AS gross,
            sum(insurance_amount) AS ins, sum(patient_amount) AS pat

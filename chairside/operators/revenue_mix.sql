@@ -1,5 +1,5 @@
 -- revenue mix
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH s AS (
     SELECT CAST(sum(gross_amount) * 100 AS HUGEINT) AS g,
            CAST(sum(insurance_amount) * 100 AS HUGEINT) AS i,

@@ -1,5 +1,5 @@
 -- top complaints
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH g AS (
     SELECT min(chief_complaint) AS label, count(*) AS freq
     FROM consultation_info

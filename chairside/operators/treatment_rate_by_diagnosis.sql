@@ -1,5 +1,5 @@
 -- treatment rate by diagnosis
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info),
 pairs AS (
     SELECT d.diagnosis, t.tid

@@ -1,5 +1,5 @@
 -- treatments per visit
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info),
 per_visit AS (
     SELECT c.cid, count(*) AS n

@@ -1,5 +1,5 @@
 -- unbilled billable treatments
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (
     SELECT DISTINCT tid, treatment_date, did, tcid FROM treatment_info WHERE treatment_date IS NOT NULL
 ),

@@ -1,5 +1,5 @@
 -- unbilled treatments
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH t AS (SELECT DISTINCT * FROM treatment_info)
 SELECT t.tid, tc.treatment, t.treatment_date, p.pid, p.first_name || ' ' || p.last_name AS patient_name
 FROM t

@@ -1,5 +1,5 @@
 -- untreated diagnoses
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT p.pid, p.first_name || ' ' || p.last_name AS patient_name, d.diagnosis, d.notes AS diagnosis_notes,
        doc.name AS doctor_name, c.visit_date
 FROM diagnosis_info d

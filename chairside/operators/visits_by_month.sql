@@ -1,5 +1,5 @@
 -- visits by month
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT strftime(visit_date, '%m-%Y') AS month, count(*) AS visits
 FROM consultation_info
 GROUP BY 1

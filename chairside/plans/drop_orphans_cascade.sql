@@ -1,5 +1,5 @@
 -- drop orphans cascade
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH k_patient AS (SELECT * FROM patient_info),
 k_dept AS (SELECT * FROM dept_info),
 k_catalog AS (SELECT * FROM treatment_costs),

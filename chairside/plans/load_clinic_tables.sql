@@ -1,5 +1,5 @@
 -- load clinic tables
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 SELECT table_name, rows_read, rows_rejected, accepted - rows_written AS rows_repeated, rows_written
 FROM (
     SELECT 'patient_info' AS table_name,

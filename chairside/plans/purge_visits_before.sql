@@ -1,5 +1,5 @@
 -- purge visits before
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH r_visit AS (SELECT DISTINCT cid FROM consultation_info WHERE visit_date < DATE '2020-01-01'),
 r_diagnosis AS (SELECT DISTINCT did FROM diagnosis_info WHERE cid IN (SELECT cid FROM r_visit)),
 r_treatment AS (SELECT DISTINCT tid FROM treatment_info WHERE did IN (SELECT did FROM r_diagnosis)),

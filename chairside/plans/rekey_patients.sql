@@ -1,5 +1,5 @@
 -- rekey patients
--- Reference SQL (DuckDB) over the clinic tables registered as views under their names.
+-- The job's answer in DuckDB SQL, over the clinic tables registered as views under their names.
 WITH m AS (SELECT pid AS old_key, 'Q' || substr(pid, 2) AS new_key FROM patient_info)
 SELECT DISTINCT * FROM (
     SELECT 'patient_info' AS table_name, new_key AS key_value, 'pid' AS column_name,

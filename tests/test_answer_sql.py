@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each job with answer SQL returns exactly what DuckDB computes from the same tables."""
 
 import datetime as dt
 import decimal
@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from chairside.oracle import reference_sql
+from chairside.answers import answer_sql
 from chairside.plans import billing_runs, publish, reports
 from chairside.sources.schema import TABLE_NAMES
 from chairside.streaming import billing_stream
@@ -50,9 +50,9 @@ def duck(sf001):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    expected = _rows(duck.execute(reference_sql()[name]).fetchall())
+@pytest.mark.parametrize("name", sorted(answer_sql()))
+def test_job_matches_answer_sql(spark, sf001, duck, name):
+    expected = _rows(duck.execute(answer_sql()[name]).fetchall())
     df = job(name)(spark, sf001)
     got = _rows(df.collect())
     assert len(got) == len(expected)
