@@ -90,3 +90,21 @@ def test_checkpoint_dir_comes_from_the_session(spark):
     path = fresh_path(spark, "x")
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert path.startswith(configured.rstrip("/")) and not os.path.exists(path)
+
+
+def test_a_massively_copied_treatment_row_counts_once(spark, sf001):
+    db = load_tables(spark, sf001)
+    hot = db.treatment_info.where(F.col("tid") == "T0000000001")
+    copies = hot.select("*", F.explode(F.array_repeat(F.lit(1), 50_000)).alias("_copy")).drop("_copy")
+    skewed = db.with_tables(treatment_info=db.treatment_info.unionByName(copies))
+    for report in (clinical.treatments_per_visit, revenue.revenue_by_patient, clinical.treatment_rate_by_diagnosis):
+        assert sorted(map(repr, report(db).collect())) == sorted(map(repr, report(skewed).collect()))
+    plan = plan_text(revenue.revenue_by_patient(skewed))
+    # The copies collapse in a partial aggregation that runs before any shuffle of treatments.
+    assert "partial_min(did" in plan
+
+
+def test_filters_reach_the_parquet_scan(spark, sf001):
+    plan = plan_text(reports.unbilled_billable_treatments(spark, sf001))
+    assert "PushedFilters: [IsNotNull(treatment_date)" in plan
+    assert "PushedFilters: [IsNotNull(payment_model)" in plan
