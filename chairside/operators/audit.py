@@ -109,20 +109,38 @@ def nonpositive_patient_amounts(db: ClinicTables) -> DataFrame:
 
 
 def billing_exceptions(db: ClinicTables) -> DataFrame:
-    """All billing audit findings as ``rule, tid, bid`` (``bid`` NULL for unbilled treatments)."""
-    unbilled = unbilled_treatments(db).select(
-        F.lit("unbilled").alias("rule"), "tid", F.lit(None).cast("string").alias("bid"))
-    dup_tids = duplicate_bills(db).select("tid")
-    dups = (db.billing_info.select("tid", "bid").join(dup_tids, "tid", "left_semi")
-            .select(F.lit("duplicate_bill").alias("rule"), "tid", "bid"))
-    early = billed_before_treatment(db).select(F.lit("billed_before_treatment").alias("rule"), "tid", "bid")
-    uncovered = (paid_without_coverage(db).select("bid")
-                 .join(db.billing_info.select("bid", "tid"), "bid")
-                 .select(F.lit("paid_without_coverage").alias("rule"), "tid", "bid"))
-    nonpositive = nonpositive_patient_amounts(db).select(
-        F.lit("nonpositive_patient_amount").alias("rule"), "tid", "bid")
-    return (unbilled.unionByName(dups).unionByName(early).unionByName(uncovered)
-            .unionByName(nonpositive).distinct())
+    """All billing audit findings as ``rule, tid, bid`` (``bid`` NULL for unbilled treatments).
+
+    The rules are those of the five audits above -- ``unbilled``,
+    ``duplicate_bill``, ``billed_before_treatment``, ``paid_without_coverage``,
+    ``nonpositive_patient_amount`` -- found in one pass: distinct treatments are
+    left-joined to their bills and bill counts on ``tid`` (one shared
+    partitioning), walked once through diagnosis, visit and patient, and each rule
+    becomes a flag on the joined row.
+    """
+    treatments = unique_treatments(db.treatment_info, "treatment_date", "did", "tcid")
+    bills = db.billing_info.select("tid", "bid", "billing_date", "insurance_amount", "patient_amount")
+    per_tid = db.billing_info.groupBy("tid").agg(F.count(F.lit(1)).alias("n_bills"))
+    policies = db.insurance_info.select("insid", "coverage_percentage")
+    catalog = bounded_broadcast(db.treatment_costs.select("tcid", F.lit(True).alias("_catalog")))
+    rows = (treatments.join(bills, "tid", "left").join(per_tid, "tid", "left")
+            .join(db.diagnosis_info.select("did", "cid"), "did")
+            .join(db.consultation_info.select("cid", "pid", "insid"), "cid")
+            .join(db.patient_info.select("pid"), "pid", "left_semi")
+            .join(policies, "insid", "left")
+            .join(catalog, "tcid", "left"))
+    billed = F.col("bid").isNotNull()
+    priced = billed & F.col("_catalog").isNotNull()
+    rules = F.array(
+        F.when(~billed & F.col("_catalog").isNotNull(), F.lit("unbilled")),
+        F.when(billed & (F.col("n_bills") > 1), F.lit("duplicate_bill")),
+        F.when(priced & (F.col("billing_date") < F.col("treatment_date")), F.lit("billed_before_treatment")),
+        F.when(priced & (F.col("coverage_percentage") == 0) & (F.col("insurance_amount") > 0),
+               F.lit("paid_without_coverage")),
+        F.when(priced & (F.col("patient_amount") <= 0), F.lit("nonpositive_patient_amount")),
+    )
+    return (rows.select(F.explode(F.array_compact(rules)).alias("rule"), "tid", "bid")
+            .distinct())
 
 
 def billing_reconciliation(db: ClinicTables) -> DataFrame:
