@@ -35,7 +35,7 @@ def publish_loaded_tables(spark: SparkSession, source: str, out: str) -> DataFra
     ``table_name, key_value, column_name, rule``.
     """
     db = load_tables(spark, source)
-    accepted, quarantine, stats = {}, [], []
+    accepted, quarantine, parts = {}, [], []
     for spec in TABLES:
         flagged = db.get(spec.name).withColumn("_rules", integrity.rule_checks(spec))
         broken = F.size("_rules") > 0
@@ -43,22 +43,33 @@ def publish_loaded_tables(spark: SparkSession, source: str, out: str) -> DataFra
         quarantine.append(flagged.where(broken).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("string").alias("key_value"),
             F.explode("_rules").alias("v")).select("table_name", "key_value", "v.column_name", "v.rule"))
-        read = flagged.agg(F.count(F.lit(1)).alias("rows_read"),
-                           F.count_if(broken).alias("rows_rejected"))
-        stats.append((spec.name, read))
+        parts.append((spec.name, flagged.agg(F.count(F.lit(1)).alias("rows_read"),
+                                             F.count_if(broken).alias("rows_rejected"))))
     accepted[QUARANTINE] = reduce(DataFrame.unionByName, quarantine)
     sinks.write_frames(accepted, out)
-    return reduce(DataFrame.unionByName, [
-        _one_row_stats(name, read, read_table(spark, out, name).agg(F.count(F.lit(1)).alias("rows_written")))
-        for name, read in stats])
+    parts += [(spec.name, _count(read_table(spark, out, spec.name), "rows_written")) for spec in TABLES]
+    counts = _stack_counts(parts, ("rows_read", "rows_rejected", "rows_written"))
+    return counts.select("table_name", "rows_read", "rows_rejected",
+                         (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_written")).alias("rows_repeated"),
+                         "rows_written")
 
 
-def _one_row_stats(name: str, read: DataFrame, written: DataFrame) -> DataFrame:
-    """Combine two one-row count frames of table ``name`` into its load statistics."""
-    both = read.withColumn("_k", F.lit(1)).join(written.withColumn("_k", F.lit(1)), "_k")
-    return both.select(F.lit(name).alias("table_name"), "rows_read", "rows_rejected",
-                       (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_written"))
-                       .alias("rows_repeated"), "rows_written")
+def _stack_counts(parts: list[tuple[str, DataFrame]], columns: tuple[str, ...]) -> DataFrame:
+    """``table_name`` plus ``columns``, from one-row count frames stacked per table.
+
+    Each part is ``(table_name, frame)`` where the frame is a one-row aggregate
+    holding some of ``columns``; missing columns count 0. The rows are stacked and
+    summed per table, so no join is needed to put one table's counts side by side.
+    """
+    stacked = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"),
+                  *[(F.col(c) if c in df.columns else F.lit(0)).cast("long").alias(c) for c in columns])
+        for name, df in parts])
+    return stacked.groupBy("table_name").agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+
+def _count(df: DataFrame, column: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(column))
 
 
 def load_clinic_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -176,13 +187,9 @@ def publish_consistent_tables(spark: SparkSession, db: ClinicTables, out: str) -
         sinks.write_frames(frames, out)
         for name in names:
             survivors[name] = read_table(spark, out, name)
-    stats = []
-    for spec in TABLES:
-        before = db.get(spec.name).agg(F.count(F.lit(1)).alias("rows_before")).withColumn("_k", F.lit(1))
-        after = survivors[spec.name].agg(F.count(F.lit(1)).alias("rows_after")).withColumn("_k", F.lit(1))
-        stats.append(before.join(after, "_k").select(F.lit(spec.name).alias("table_name"),
-                                                     "rows_before", "rows_after"))
-    return reduce(DataFrame.unionByName, stats)
+    parts = ([(spec.name, _count(db.get(spec.name), "rows_before")) for spec in TABLES]
+             + [(spec.name, _count(survivors[spec.name], "rows_after")) for spec in TABLES])
+    return _stack_counts(parts, ("rows_before", "rows_after")).select("table_name", "rows_before", "rows_after")
 
 
 def drop_orphans_cascade(spark: SparkSession, path: str) -> DataFrame:

@@ -44,12 +44,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert sorted(map(repr, report(db).collect())) == sorted(map(repr, report(spread).collect()))
 
 
-def test_report_plans_stay_in_the_jvm(spark, sf001):
-    for name in ("revenue_by_patient", "treatment_rate_by_diagnosis", "unbilled_treatments",
-                 "patient_funnel", "diagnosis_by_age_gender", "duplicate_patients"):
+def test_report_plans_stay_in_the_jvm_without_cross_joins(spark, sf001):
+    jobs = [name for name in dir(reports) if not name.startswith("_")
+            and callable(getattr(reports, name)) and getattr(reports, name).__module__ == reports.__name__]
+    assert len(jobs) > 40
+    for name in jobs:
         plan = plan_text(getattr(reports, name)(spark, sf001))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "NestedLoopJoin"):
+            assert operator not in plan, (name, operator)
 
 
 def test_catalog_scan_is_pruned_and_broadcast(spark, sf001):
