@@ -1,8 +1,8 @@
-"""Constraint checks the source database used to enforce, run as jobs over whole tables.
+"""Key, column-rule and reference checks, run as jobs over whole tables.
 
-Files enforce no keys, so repeated keys, broken column rules and dangling
-references are found here, each as one distributed pass per table driven by
-the declared metadata in :mod:`chairside.sources.schema`.
+Parquet files enforce no keys, so repeated keys, broken column rules and
+dangling references are found here, each as one distributed pass per table
+driven by the declared metadata in :mod:`chairside.sources.schema`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.sources.schema import REFERENCES, TABLES, Table
+from chairside.sources.schema import REFERENCES, TABLES, Table, table
 from chairside.sources.tables import ClinicTables
 
 # Id columns are free-length strings; their declared widths are not checked.
@@ -76,8 +76,8 @@ def _orphans(db: ClinicTables) -> DataFrame:
     found = []
     for ref in REFERENCES:
         child = db.get(ref.child)
-        parent_key = [s for s in TABLES if s.name == ref.parent][0].key
-        child_key = [s for s in TABLES if s.name == ref.child][0].key
+        parent_key = table(ref.parent).key
+        child_key = table(ref.child).key
         parents = db.get(ref.parent).select(F.col(parent_key).alias(ref.column)).where(
             F.col(ref.column).isNotNull())
         found.append(child.where(F.col(ref.column).isNotNull())
@@ -93,14 +93,35 @@ def orphan_rows(db: ClinicTables) -> DataFrame:
     return _orphans(db).distinct()
 
 
+def _rule_break_counts(db: ClinicTables) -> DataFrame:
+    """``table_name, check, column_name, n_rows`` for every broken column rule.
+
+    One global aggregation per table counts each (rule, column) at once -- a single
+    scan with no shuffle -- and the one-row result is unpivoted into rows.
+    """
+    frames = []
+    for spec in TABLES:
+        counts = []
+        for c in spec.columns:
+            if c.not_null:
+                counts.append(F.count_if(F.col(c.name).isNull()).alias(f"not_null__{c.name}"))
+            if c.width is not None and c.name not in ID_COLUMNS:
+                counts.append(F.count_if(F.length(c.name) > c.width).alias(f"too_long__{c.name}"))
+        wide = db.get(spec.name).agg(*counts)
+        long = wide.unpivot([], wide.columns, "rule_column", "n_rows")
+        parts = F.split("rule_column", "__", 2)
+        frames.append(long.where(F.col("n_rows") > 0).select(
+            F.lit(spec.name).alias("table_name"), parts[0].alias("check"), parts[1].alias("column_name"),
+            "n_rows"))
+    return _union(frames)
+
+
 def data_quality_summary(db: ClinicTables) -> DataFrame:
     """Counts of key repeats, rule breaks and orphans per (table_name, check, column_name)."""
     dup = (duplicate_keys(db).groupBy("table_name", "column_name")
            .agg(F.sum("n_rows").alias("n_rows"))
            .select("table_name", F.lit("duplicate_key").alias("check"), "column_name", "n_rows"))
-    rules = (_violations(db).groupBy("table_name", "rule", "column_name")
-             .agg(F.count(F.lit(1)).alias("n_rows"))
-             .select("table_name", F.col("rule").alias("check"), "column_name", "n_rows"))
+    rules = _rule_break_counts(db)
     orphans = (_orphans(db).groupBy("table_name", "column_name")
                .agg(F.count(F.lit(1)).alias("n_rows"))
                .select("table_name", F.lit("orphan").alias("check"), "column_name", "n_rows"))
