@@ -47,3 +47,32 @@ def test_stream_bills_each_tid_once_and_each_fee_once(spark, sf001):
     q2.awaitTermination()
     assert store.read_bills(spark, bills_path).count() == before
     assert table("billing_info").column_names == new.columns
+
+
+def test_restart_with_new_files_bills_each_treatment_once(spark, sf001):
+    db = load_tables(spark, sf001)
+    work = fresh_path(spark, "test_stream_restart")
+    staged = f"{work}/staged"
+    _landing(spark, db, staged, 4)
+    landing = f"{work}/landing"
+    bills_path = f"{work}/bills"
+    store.start_bills_table(db.billing_info, bills_path)
+    checkpoint = f"{work}/checkpoint"
+
+    def land(parts):
+        for i in parts:
+            spark.read.parquet(f"{staged}/batch{i}").write.parquet(f"{landing}/batch{i}")
+
+    land([0, 1])
+    start_stream_billing(spark, db, f"{landing}/*", bills_path, checkpoint).awaitTermination()
+    first = streamed_bills(spark, bills_path).count()
+    land([2, 3])
+    start_stream_billing(spark, db, f"{landing}/*", bills_path, checkpoint).awaitTermination()
+    new = streamed_bills(spark, bills_path)
+    tids = [r["tid"] for r in new.select("tid").collect()]
+    expected = {r["tid"] for r in billing.unbilled_billable_treatments(db).select("tid").collect()}
+    assert 0 < first < len(tids)
+    assert len(tids) == len(set(tids)) and set(tids) == expected
+    linked = new.join(db.treatment_info.select("tid", "did").distinct(), "tid").join(
+        db.diagnosis_info.select("did", "cid"), "did")
+    assert linked.where(F.col("consultation_fee") > 0).groupBy("cid").count().where("count > 1").count() == 0
