@@ -2,23 +2,27 @@
 
 Treatment rows stream in from a folder of Parquet files; diagnoses, visits,
 policies and the catalog are read as they stand when each micro-batch runs.
-The bills table is the only state: each micro-batch
+State lives in two tables: the bills table and a compact table of billed visit
+ids, seeded once from the stored bills when the stream starts. Each micro-batch
 
 1. joins its treatment rows to the static tables (billable rows only),
-2. drops tids already billed in the table -- the seed bills and every earlier
-   micro-batch -- which also absorbs repeated and replayed rows,
-3. charges a visit's fee only if the visit has no earlier bill, on its earliest
-   ``(treatment_date, tid)`` row in the batch,
-4. writes its bills as partition ``billing_run=stream-<batch id>``, replacing that
-   partition if the batch is replayed after a failure.
-
-Step 2 reads the table without the current batch's partition, so a replay
+2. drops tids already billed -- the seed bills and every earlier micro-batch --
+   which also absorbs repeated and replayed rows,
+3. charges a visit's fee only if the visit is not in the billed-visit table, on
+   its earliest ``(treatment_date, tid)`` row in the batch,
+4. writes its bills as partition ``billing_run=stream-<batch id>`` and then the
+   visits it billed as partition ``batch=<batch id>`` of the visit table,
+   replacing both if the batch is replayed after a failure.
+
+Steps 2 and 3 read the state without the current batch's partitions, so a replay
 recomputes exactly the same bills. Together with Spark's checkpointed offsets
-this gives each tid exactly one bill and each visit its fee once.
+this gives each tid exactly one bill and each visit its fee once, and a batch
+never rescans the treatment history to learn which visits were billed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ from chairside.operators import billing
 from chairside.sources import bills as store
 from chairside.sources.schema import table
 from chairside.sources.tables import ClinicTables, load_tables
-from chairside.sources.workspace import fresh_path
+from chairside.sources.workspace import ensure_checkpoint_dir, fresh_path
 
 STREAM_PREFIX = "stream-"
 
@@ -35,43 +39,66 @@ def _batch_run(batch_id: int) -> str:
     return f"{STREAM_PREFIX}{batch_id:012d}"
 
 
-def bill_batch(db: ClinicTables, treatments_path: str, bills_path: str,
-               batch: DataFrame, batch_id: int) -> None:
-    """Bill one micro-batch of treatment rows into the bills table at ``bills_path``.
+BATCH_COLUMN = "batch"
+SEED_BATCH = "seed"
 
-    Earlier bills are traced to their visits through the treatment rows stored at
-    ``treatments_path``, listed afresh for every batch so new files are seen.
-    """
+
+def _batch_path(visits_path: str, batch: str) -> str:
+    return f"{visits_path.rstrip('/')}/{BATCH_COLUMN}={batch}"
+
+
+def seed_billed_visits(db: ClinicTables, visits_path: str) -> None:
+    """Write the ids of visits that already have a bill, as the seed of the visit table."""
+    billing.billed_visits(db).write.mode("overwrite").parquet(_batch_path(visits_path, SEED_BATCH))
+
+
+def bill_batch(db: ClinicTables, bills_path: str, visits_path: str,
+               batch: DataFrame, batch_id: int) -> None:
+    """Bill one micro-batch of treatment rows into the bills table at ``bills_path``."""
     spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
     run = _batch_run(batch_id)
     earlier = (store.read_bills(spark, bills_path, with_run=True)
                .where(F.col(store.RUN_COLUMN) != run).drop(store.RUN_COLUMN))
-    current = db.with_tables(treatment_info=batch, billing_info=earlier)
-    rows = billing.billable_treatments(current, earlier)
-    stored = spark.read.schema(table("treatment_info").schema).parquet(treatments_path)
-    charged = billing.billed_visits(db.with_tables(treatment_info=stored, billing_info=earlier))
-    store.append_run(billing.price_bills(rows, charged, materialize=True), bills_path, run, replace=True)
+    charged = (spark.read.schema(f"cid string, {BATCH_COLUMN} string").parquet(visits_path)
+               .where(F.col(BATCH_COLUMN) != run).select("cid"))
+    rows = billing.billable_treatments(db.with_tables(treatment_info=batch), earlier).checkpoint()
+    store.append_run(billing.price_bills(rows, charged), bills_path, run, replace=True)
+    rows.select("cid").distinct().write.mode("overwrite").parquet(_batch_path(visits_path, run))
 
 
 def start_stream_billing(spark: SparkSession, db: ClinicTables, treatments_path: str,
                          bills_path: str, checkpoint: str, files_per_batch: int = 1,
-                         available_now: bool = True):
+                         available_now: bool = True, visits_path: str | None = None):
     """Start the streaming biller; returns the ``StreamingQuery``.
 
     ``treatments_path`` is a Parquet file or folder of treatment rows;
-    ``checkpoint`` holds the stream's offsets. With ``available_now`` the query
-    processes what is there in micro-batches of ``files_per_batch`` files, then stops.
+    ``checkpoint`` holds the stream's offsets and, unless ``visits_path`` is given,
+    the billed-visit table. With ``available_now`` the query processes what is
+    there in micro-batches of ``files_per_batch`` files, then stops.
     """
+    visits_path = visits_path or f"{checkpoint.rstrip('/')}/billed_visits"
+    if not _has_seed(spark, visits_path):
+        seed_billed_visits(db, visits_path)
     stream = (spark.readStream.schema(table("treatment_info").schema)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(treatments_path))
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: bill_batch(db, treatments_path, bills_path, batch, batch_id))
+              .foreachBatch(lambda batch, batch_id: bill_batch(db, bills_path, visits_path, batch, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _has_seed(spark: SparkSession, visits_path: str) -> bool:
+    """Whether the billed-visit table was seeded by an earlier start of this stream."""
+    try:
+        spark.read.schema("cid string").parquet(_batch_path(visits_path, SEED_BATCH))
+    except AnalysisException:
+        return False
+    return True
+
+
 def streamed_bills(spark: SparkSession, bills_path: str) -> DataFrame:
     """Bills written by the streaming biller."""
     return (store.read_bills(spark, bills_path, with_run=True)

@@ -11,7 +11,7 @@ from chairside.sources import bills as store
 from chairside.sources.tables import load_tables
 from chairside.sources.workspace import fresh_path
 from chairside.plans import billing_runs
-from chairside.streaming.billing_stream import bill_batch
+from chairside.streaming.billing_stream import bill_batch, seed_billed_visits
 
 CENT = Decimal("0.01")
 
@@ -66,15 +66,15 @@ def test_restart_after_partial_run_adds_the_rest_once(spark, sf001):
 def test_replayed_micro_batch_writes_the_same_bills(spark, sf001):
     db = load_tables(spark, sf001)
     work = fresh_path(spark, "test_replay")
-    bills_path = f"{work}/bills"
+    bills_path, visits_path = f"{work}/bills", f"{work}/billed_visits"
     store.start_bills_table(db.billing_info, bills_path)
+    seed_billed_visits(db, visits_path)
     batch = db.treatment_info.where(F.col("tid") < "T0000010000")
-    source = f"{sf001}/treatment_info.parquet"
-    bill_batch(db, source, bills_path, batch, 0)
+    bill_batch(db, bills_path, visits_path, batch, 0)
     first = sorted(map(tuple, store.read_bills(spark, bills_path).collect()))
-    bill_batch(db, source, bills_path, batch, 0)
+    bill_batch(db, bills_path, visits_path, batch, 0)
     assert sorted(map(tuple, store.read_bills(spark, bills_path).collect())) == first
-    bill_batch(db, source, bills_path, db.treatment_info, 1)
+    bill_batch(db, bills_path, visits_path, db.treatment_info, 1)
     stored = store.read_bills(spark, bills_path)
     new = stored.count() - db.billing_info.count()
     assert new == billing.unbilled_billable_treatments(db).count()
