@@ -41,8 +41,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def catalog_names(catalog: DataFrame) -> DataFrame:
-    """``tcid, treatment`` of the price catalog, broadcast when proven small."""
-    return bounded_broadcast(catalog.select("tcid", "treatment"))

@@ -115,3 +115,13 @@ def test_reports_on_cleaned_patients_and_visits_match_full_cleaning(spark):
     for report in (clinical.patient_funnel, revenue.revenue_by_patient, clinical.top_complaints,
                    clinical.patients_by_location):
         assert sorted(map(repr, report(full).collect())) == sorted(map(repr, report(reduced).collect()))
+
+
+def test_cascade_delete_follows_both_paths_to_a_visit(spark):
+    db = _history(spark)
+    gone = cascade.cascade_delete(db, "patient_info", spark.createDataFrame([("P9",)], "pid string"))
+    assert _keys(gone.insurance_info, "insid") == ["I3"]
+    assert _keys(gone.consultation_info, "cid") == ["C4", "CN"]
+    assert _keys(gone.diagnosis_info, "did") == ["D4", "DN"]
+    assert _keys(gone.billing_info, "bid") == ["B4"]
+    assert integrity.orphan_rows(gone).where(F.col("table_name") == "consultation_info").count() == 0
