@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm.texts import GOLDEN, documents, map_texts, mixed
+from chairside.llm.texts import GOLDEN, documents, map_texts, mixed, stored
 
 #: Bytes of an n-gram, in UTF-8.
 LENGTH = 5
@@ -111,7 +111,7 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, sample: int =
     labelled = docs.select("doc_id", "lang", "text").where(usable)
     share = min(1.0, sample / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    counts = _text_counts(chosen).checkpoint()
+    counts = stored(_text_counts(chosen), "ngram-counts")
     texts = counts.where("gram is null").select("lang", F.col("n").alias("texts"))
     shares = (counts.where("gram is not null").join(F.broadcast(texts), "lang")  # a row for each language
               .withColumn("share", F.col("n") / F.col("texts")).where(F.col("share") >= USUAL))

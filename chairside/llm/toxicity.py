@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm.texts import documents, id_and_text, map_texts, plain_words
+from chairside.llm.texts import documents, id_and_text, map_texts, plain_words, stored
 
 #: At most so many labelled documents are learned from: those with the smallest hashes of their ids.
 SAMPLE = 10_000
@@ -165,7 +165,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by ``sample``
-    counts = _word_counts(labelled).checkpoint()
+    counts = stored(_word_counts(labelled), "word-counts")
     n1, n0 = counts.where(F.col("size") == BEGINNINGS[0]).agg(F.sum("toxic"), F.sum("other")).first()
     if not n1 or not n0:
         return ToxicityModel({})
