@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chairside.llm.texts import documents, id_and_text, plain_words, stored, word_hashes
+from chairside.llm.texts import documents, id_and_text, plain_words, word_hashes
+from chairside.sources.workspace import stored
 
 #: Words of a phrase that must match exactly; an item of fewer is one phrase.
 PHRASE = 13
@@ -208,6 +209,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` less the contaminated ones."""
+    found = stored(contamination(docs, benchmark).where("contaminated").select("doc_id"), "contaminated")
+    return docs.join(found, "doc_id", "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
     """Benchmark passages in every document."""
     return contamination(documents(spark, path), spark.read.parquet(f"{path}/benchmark.parquet"))

@@ -16,8 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from chairside.sources.workspace import fresh_path
-
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b >= 0x80 else 0x20 for b in range(0x80)) + bytes(range(0x80, 0x100))
 _LOWER_BYTES = bytes(range(0x100)).lower()
@@ -87,13 +85,3 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def documents(spark, path: str) -> DataFrame:
     """The table of documents below ``path``."""
     return spark.read.parquet(f"{path.rstrip('/')}/documents.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a new folder that all executors share, and read from there.
-
-    Later steps then neither compute it again nor depend on executors that are lost.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

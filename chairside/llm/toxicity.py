@@ -19,11 +19,13 @@ from functools import cached_property, lru_cache
 from math import exp, log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm.texts import documents, id_and_text, map_texts, plain_words, stored
+from chairside.llm.texts import documents, id_and_text, map_texts, plain_words
+from chairside.sources.workspace import stored
 
 #: At most so many labelled documents are learned from: those with the smallest hashes of their ids.
 SAMPLE = 10_000
@@ -39,6 +41,8 @@ BEGINNINGS = range(4, 9)
 PRIOR = 20_000.0
 #: Passages are reported if chance gives less than so many as good ones in an ordinary text of that length.
 EXPECTED = 0.05
+#: Documents count as toxic from this score.
+TOXIC = 0.7
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,12 @@ class ToxicityModel:
         """How far a segment's score lies above the best that chance gives in so many words."""
         return score - self.offset - log(max(n_words, 1))
 
+    def score(self, words: list[bytes]) -> tuple[float, list[tuple[int, int, float]]]:
+        """The probability that a text is toxic, and its significant passages with their excess."""
+        found = [(a, b, self.excess(s, len(words))) for a, b, s in self.segments(words)]
+        best = max((x for _, _, x in found), default=self.excess(0.0, len(words)))
+        return self.probability(best), [x for x in found if x[2] > -log(EXPECTED)]
+
     def probability(self, excess: float) -> float:
         return 1 / (1 + exp(-max(-50.0, min(50.0, self.slope * (excess - self.middle)))))
 
@@ -221,22 +231,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only texts count. Null and empty texts get the score of a text without toxic
     words; repeated rows are scored one by one.
     """
-    def score(text: bytes | None) -> tuple[float, list[tuple]]:
-        words = plain_words(text)
-        found = [(a, b, model.excess(s, len(words))) for a, b, s in model.segments(words)]
-        best = max((x for _, _, x in found), default=model.excess(0.0, len(words)))
-        return model.probability(best), [x for x in found if x[2] > -log(EXPECTED)]
+    return map_texts(docs, "score double, passages array<struct<start:int,end:int,excess:double>>",
+                     lambda text: model.score(plain_words(text)))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` less those that score ``TOXIC`` or more, learned from ``labels``."""
+    model = learn_toxicity(docs, labels)
+
+    @F.pandas_udf("boolean")
+    def toxic(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: model.score(plain_words(text))[0] >= TOXIC).astype(bool)
 
-    return map_texts(docs, "score double, passages array<struct<start:int,end:int,excess:double>>", score)
+    return docs.where(~toxic(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
 
 
 def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out of learning.
 
-    ``held_out`` marks that third, ``predicted`` is 1 from a score of 0.7.
+    ``held_out`` marks that third, ``predicted`` is 1 from a score of ``TOXIC``.
     """
     docs, labels = documents(spark, path), spark.read.parquet(f"{path}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     return (score_toxicity(docs, learn_toxicity(docs, labels, ~held_out))
-            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"),
                     "passages"))
