@@ -1,12 +1,14 @@
 """Near-duplicate documents: groups linked by shared runs of five words.
 
 Documents with equal sets of word runs are one class from the start. Classes that share
-a band of their MinHash signatures are candidates. Signatures are compared a batch at a
-time, and a pair is dropped once the matches so far leave it too small a chance of
-being similar enough (Bayes' rule with a flat prior). Survivors are checked on full sets.
-
-Large groups never turn into all their pairs. First each class meets only the smallest
-of its bucket, and groups join like trees: each takes its most promising links to other
+a band of their MinHash signatures are candidates. Sketches of the sets are compared a
+batch of bins at a time, and a pair is dropped once the matches so far leave it too small
+a chance of being similar enough: its similarity, with a flat prior, is about normally
+distributed around the share of matches, the closer the more of both sets was compared.
+Survivors are checked on full sets.
+
+Large groups never turn into all their pairs. First each class meets only a few members
+of its buckets, and groups join like trees: each takes its most promising links to other
 groups, tries more if they fail, and stops when none is left. Then the few buckets that
 still hold several groups are compared in full, block against block.
 """
@@ -14,7 +16,7 @@ still hold several groups are compared in full, block against block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,10 @@ SHINGLE = 5
 SIMILAR = 75
 #: Bands of the signature, and values in each: similar pairs miss all bands five times in a million.
 BANDS, ROWS = 32, 4
-#: Signature values compared before each decision, and the chance of similarity below which a pair is dropped.
-BATCH, MISS = 16, 1e-6
+#: Bins of a sketch, bins compared before each decision, and the chance of similarity below which a pair is dropped.
+BINS, BATCH, MISS = 512, 64, 1e-5
+#: Orders of the ids by which a bucket's first members are chosen for all others to meet.
+ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
 #: Members of a bucket that are compared with as many others at once.
 BLOCK = 256
 #: Parts in which a group's pairs are ranked.
@@ -43,14 +47,7 @@ _SIZE = BANDS * ROWS
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, (2, _SIZE), np.uint64) | np.uint64(1)
 
 
-def _least_matches() -> dict[int, int]:
-    """After how many values a pair needs how many matches to stay; one value in 256 matches by chance."""
-    t = SIMILAR / 100 + (1 - SIMILAR / 100) / 256
-    chance = lambda n, m: sum(comb(n + 1, i) * t**i * (1 - t)**(n + 1 - i) for i in range(m + 1))
-    return {n: next(m for m in range(n + 1) if chance(n, m) > MISS) for n in range(BATCH, _SIZE + 1, BATCH)}
-
-
-LEAST_MATCHES = _least_matches()
+_WIDTH = NormalDist().inv_cdf(1 - MISS)
 
 
 def runs_of(text: bytes | None) -> np.ndarray:
@@ -66,49 +63,64 @@ def signature(runs: np.ndarray) -> np.ndarray:
     return low >> np.uint64(32)
 
 
+def sketch(runs: np.ndarray) -> np.ndarray:
+    """One byte for each bin of hash values: of the smallest that is in the set, or 0."""
+    at = np.searchsorted(runs, np.arange(BINS, dtype=np.uint64) * np.uint64(2**64 // BINS))
+    filled = at < np.append(at[1:], len(runs))
+    return np.where(filled, runs[np.minimum(at, len(runs) - 1)] % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+
+
 def _signed(text: bytes | None) -> tuple:
     runs = runs_of(text)
     if not len(runs):
         return 0, None, None, None
-    values = signature(runs)
     bands = np.arange(BANDS, dtype=np.uint64)
-    for column in values.reshape(BANDS, ROWS).T:
+    for column in signature(runs).reshape(BANDS, ROWS).T:
         bands = mixed((bands ^ column) * GOLDEN)
-    return len(runs), xxh3_128_digest(runs.tobytes()), mixed(values).astype(np.uint8).tobytes(), bands.view(np.int64).tolist()
-
-
-def promising(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Share of equal values of each pair of signatures, 0 for those dropped on the way."""
-    matches, left = np.zeros(len(one), np.int64), np.arange(len(one))
-    for n, least in LEAST_MATCHES.items():
-        matches[left] += (one[left, n - BATCH:n] == other[left, n - BATCH:n]).sum(axis=1)
-        left = left[matches[left] >= least]
+    return len(runs), xxh3_128_digest(runs.tobytes()), sketch(runs).tobytes(), bands.view(np.int64).tolist()
+
+
+def promising(one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    """Share of equal bins of each pair of sketches, 0 for pairs dropped on the way."""
+    t = SIMILAR / 100
+    matches, used = np.zeros(len(one)), np.zeros(len(one))
+    union = (size + other_size) / (1 + t)
+    left = np.flatnonzero(np.minimum(size, other_size) >= t * np.maximum(size, other_size))
+    for n in range(0, BINS, BATCH):
+        a, b = one[left, n:n + BATCH], other[left, n:n + BATCH]
+        matches[left] += ((a == b) & (a > 0)).sum(axis=1)
+        used[left] += ((a > 0) | (b > 0)).sum(axis=1)
+        seen = np.maximum(used[left], 1)
+        spread = np.sqrt(t * (1 - t) / seen * np.maximum(0, 1 - seen / union[left]))
+        left = left[matches[left] + 1 >= (t - _WIDTH * spread) * seen]
     found = np.zeros(len(one))
-    found[left] = matches[left] / _SIZE
+    found[left] = np.maximum(matches[left], 0.5) / np.maximum(used[left], 1)
     return found
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _SIZE)
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
 
 
-def _pairs_with_smallest(classes: DataFrame) -> DataFrame:
-    """``a, b, likely`` for classes and the smallest of each of their buckets."""
+def _pairs_with_first(classes: DataFrame) -> DataFrame:
+    """``a, b, likely`` for classes and the first members, in several orders, of their buckets."""
     bands = classes.select("doc", F.explode("bands").alias("bucket"))
-    smallest = stored(bands.groupBy("bucket").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("b < last")
-                      .select("bucket", "b"), "near-buckets")
-    pairs = bands.join(smallest, "bucket").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
-    signs = classes.select("doc", "signature")
-    both = (pairs.join(signs.toDF("a", "one"), "a").join(signs.toDF("b", "other"), "b"))
+    first = [F.min(F.col("doc").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in ORDERS]
+    firsts = stored(bands.groupBy("bucket").agg(F.array_distinct(F.array(*first)).alias("firsts"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("bucket", "firsts"), "near-buckets")
+    pairs = (bands.join(firsts, "bucket").select("doc", F.explode("firsts").alias("first")).where("doc <> first")
+             .select(F.greatest("doc", "first").alias("a"), F.least("doc", "first").alias("b")).distinct())
+    own = classes.select("doc", "n_shingles", "sketch")
+    both = pairs.join(own.toDF("a", "size", "one"), "a").join(own.toDF("b", "other_size", "other"), "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            likely = promising(_signatures(batch.column(2)), _signatures(batch.column(3)))
+            likely = promising(_sketches(batch.column(2)), _sketches(batch.column(3)), *(c.to_numpy() for c in batch.columns[4:]))
             rows = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(likely)], names=["a", "b", "likely"])
             yield rows.filter(pa.array(likely > 0))
 
-    id_type = classes.schema["doc"].dataType.simpleString()
-    return both.select("a", "b", "one", "other").mapInArrow(compare, f"a {id_type}, b {id_type}, likely double")
+    return (both.select("a", "b", "one", "other", "size", "other_size")
+            .mapInArrow(compare, "a long, b long, likely double"))
 
 
 def _pairs_between_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -117,26 +129,25 @@ def _pairs_between_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
                .select("doc", "group", F.explode("bands").alias("bucket")))
     several = stored(members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count(F.lit(1)).alias("n"))
                      .where("x < y").select("bucket", "n"), "near-buckets")
-    held = members.join(several, "bucket").join(classes.select("doc", "signature"), "doc")
+    held = members.join(several, "bucket").join(classes.select("doc", "n_shingles", "sketch"), "doc")
     part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BLOCK))
     blocks = stored(held.withColumn("part", part).groupBy("bucket", "part")
-                    .agg(F.collect_list(F.struct("doc", "group", "signature")).alias("members")), "near-blocks")
+                    .agg(F.collect_list(F.struct("doc", "group", "n_shingles", "sketch")).alias("members")), "near-blocks")
     both = (blocks.select("bucket", F.col("part").alias("p"), F.col("members").alias("one"))
             .join(blocks.select("bucket", F.col("part").alias("q"), F.col("members").alias("other")), "bucket").where("p <= q"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(batch.column(0), batch.column(1)):
-                (a, g, s), (b, h, t) = ((x.field("doc").to_numpy(zero_copy_only=False), x.field("group").to_numpy(zero_copy_only=False),
-                                         _signatures(x.field("signature"))) for x in (one.values, other.values))
+                (a, g, s, n), (b, h, t, m) = ((x.field("doc").to_numpy(zero_copy_only=False), x.field("group").to_numpy(zero_copy_only=False),
+                                         _sketches(x.field("sketch")), x.field("n_shingles").to_numpy(zero_copy_only=False)) for x in (one.values, other.values))
                 i, j = np.nonzero(g[:, None] != h[None, :])
-                likely = promising(s[i], t[j])
+                likely = promising(s[i], t[j], n[i], m[j])
                 on = likely > 0
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a[i], b[j])[on]), pa.array(np.minimum(a[i], b[j])[on]),
                                                   pa.array(likely[on])], names=["a", "b", "likely"])
 
-    id_type = classes.schema["doc"].dataType.simpleString()
-    return both.select("one", "other").mapInArrow(compare, f"a {id_type}, b {id_type}, likely double").distinct()
+    return both.select("one", "other").mapInArrow(compare, "a long, b long, likely double").distinct()
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -150,9 +161,8 @@ def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
                 kept.append(100 * both >= SIMILAR * (len(one) + len(other) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    id_type = pairs.schema["a"].dataType.simpleString()
     return (pairs.select("a", "b").join(runs.toDF("a", "one"), "a").join(runs.toDF("b", "other"), "b")
-            .select("a", "b", "one", "other").mapInArrow(check, f"a {id_type}, b {id_type}"))
+            .select("a", "b", "one", "other").mapInArrow(check, "a long, b long"))
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,7 +173,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFra
     are ranked in several parts, so that none is too large for one task.
     """
     pairs = stored(pairs, "near-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-involved")
     best = Window.partitionBy("of_a", F.pmod(F.xxhash64("a"), F.lit(PARTS))).orderBy(F.desc("likely"), "b", "a")
     runs, tries = None, 1
     while True:
@@ -190,13 +200,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts and texts without words are linked with nothing. Rows of one ``doc_id`` are
     compared and answered one by one.
     """
-    signed = stored(map_texts(docs, "n_shingles long, same binary, signature binary, bands array<long>", _signed),
+    signed = stored(map_texts(docs, "n_shingles long, same binary, sketch binary, bands array<long>", _signed),
                     "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("same")
-                     .agg(F.min("doc_id").alias("doc"), F.first("signature").alias("signature"),
-                          F.first("bands").alias("bands")), "near-classes")
+                     .agg(F.min("doc_id").cast("long").alias("doc"), F.first("n_shingles").alias("n_shingles"),
+                          F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-classes")
     nothing = classes.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
-    links, groups = _linked(docs, _pairs_with_smallest(classes), nothing, nothing)
+    links, groups = _linked(docs, _pairs_with_first(classes), nothing, nothing)
     links, groups = _linked(docs, _pairs_between_groups(classes, groups), links, groups)
     component = F.coalesce("component", "doc", "doc_id")
     return (signed.join(classes.select("same", "doc"), "same", "left")

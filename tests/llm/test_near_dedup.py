@@ -70,10 +70,15 @@ def test_pairs_at_the_threshold_survive_batches():
     import numpy as np
 
     rng = np.random.default_rng(5)
-    runs = rng.integers(0, 2**64, 7_000, np.uint64)
-    one, other = near_dedup.signature(runs[:6_125]), near_dedup.signature(runs[875:])
-    assert abs((one == other).mean() - 0.75) < 0.15
-    values = rng.integers(0, 256, (20_000, 128), np.uint8)
-    changed = np.where(rng.random(values.shape) < 0.75, values, rng.integers(0, 256, values.shape, np.uint8))
-    assert (near_dedup.promising(values, changed) > 0).mean() > 0.999
-    assert (near_dedup.promising(values, np.roll(values, 1, axis=0)) == 0).all()
+    for size in (7, 70, 700, 7_000):
+        kept = []
+        for _ in range(300):
+            runs = rng.integers(0, 2**64, size, np.uint64)
+            one, other = np.sort(runs[:size * 7 // 8]), np.sort(runs[size - size * 7 // 8:])
+            sizes = np.array([len(one)]), np.array([len(other)])
+            similar = 100 * len(np.intersect1d(one, other)) >= 75 * size
+            found = near_dedup.promising(near_dedup.sketch(one)[None], near_dedup.sketch(other)[None], *sizes)[0]
+            kept.append(found > 0 or not similar)
+            assert near_dedup.promising(near_dedup.sketch(one)[None], near_dedup.sketch(np.sort(rng.integers(0, 2**64, len(one), np.uint64)))[None],
+                                        sizes[0], sizes[0])[0] == 0 or size < 70
+        assert all(kept)
