@@ -168,7 +168,7 @@ def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
 def _linked(docs: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``links`` with those among ``pairs`` that join ``groups``, and the new groups.
 
-    Each turn checks the most promising pairs of each group with others, four times as
+    Each turn checks the most promising pairs of each group with others, 16 times as
     many as in the turn before, until no unchecked pair joins two groups. A group's pairs
     are ranked in several parts, so that none is too large for one task.
     """
@@ -189,7 +189,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFra
         links = stored(links.unionByName(_confirmed(pairs.where(F.col("rank") <= tries), runs)), "near-links")
         pairs = pairs.where(F.col("rank") > tries).select("a", "b", "likely")
         groups = stored(connected_components(links), "near-groups")
-        tries *= 4
+        tries *= 16
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
