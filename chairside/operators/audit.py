@@ -15,7 +15,7 @@ from chairside.functions.labels import group_labels
 from chairside.functions.numbers import round_ratio
 from chairside.functions.people import patient_name
 from chairside.operators.billing import expected_shares
-from chairside.operators.links import bounded_broadcast, unique_treatments
+from chairside.operators.links import unique_treatments
 from chairside.sources.tables import ClinicTables
 
 
@@ -24,7 +24,7 @@ def _patients(db: ClinicTables) -> DataFrame:
 
 
 def _catalog(db: ClinicTables) -> DataFrame:
-    return bounded_broadcast(db.treatment_costs.select("tcid", "treatment"))
+    return db.treatment_costs.select("tcid", "treatment")
 
 
 def _to_patient(rows: DataFrame, db: ClinicTables) -> DataFrame:
@@ -122,7 +122,7 @@ def billing_exceptions(db: ClinicTables) -> DataFrame:
     bills = db.billing_info.select("tid", "bid", "billing_date", "insurance_amount", "patient_amount")
     per_tid = db.billing_info.groupBy("tid").agg(F.count(F.lit(1)).alias("n_bills"))
     policies = db.insurance_info.select("insid", "coverage_percentage")
-    catalog = bounded_broadcast(db.treatment_costs.select("tcid", F.lit(True).alias("_catalog")))
+    catalog = db.treatment_costs.select("tcid", F.lit(True).alias("_catalog"))
     rows = (treatments.join(bills, "tid", "left").join(per_tid, "tid", "left")
             .join(db.diagnosis_info.select("did", "cid"), "did")
             .join(db.consultation_info.select("cid", "pid", "insid"), "cid")
@@ -156,8 +156,8 @@ def billing_reconciliation(db: ClinicTables) -> DataFrame:
     policies = db.insurance_info.select("insid", F.col("payment_model").alias("policy_model"),
                                         "coverage_percentage", "discount_percentage",
                                         F.lit(True).alias("_policy"))
-    catalog = bounded_broadcast(db.treatment_costs.select(
-        "tcid", F.col("treatment_cost").alias("catalog_cost"), F.lit(True).alias("_catalog")))
+    catalog = db.treatment_costs.select(
+        "tcid", F.col("treatment_cost").alias("catalog_cost"), F.lit(True).alias("_catalog"))
     rows = (db.billing_info
             .join(treatments, "tid", "left")
             .join(db.diagnosis_info.select("did", "cid"), "did", "left")

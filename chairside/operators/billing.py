@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chairside.functions.numbers import cents_half_even
-from chairside.operators.links import bounded_broadcast, unique_treatments
+from chairside.operators.links import unique_treatments
 from chairside.sources.tables import ClinicTables
 from chairside.sources.workspace import ensure_checkpoint_dir
 
@@ -63,7 +63,7 @@ def billable_treatments(db: ClinicTables, billed: DataFrame | None = None) -> Da
               .select("cid", "insid", "consultation_fee"))
     policies = (db.insurance_info.where(F.col("payment_model").isNotNull())
                 .select("insid", "payment_model", "coverage_percentage", "discount_percentage"))
-    catalog = bounded_broadcast(db.treatment_costs.select("tcid", "treatment_cost"))
+    catalog = db.treatment_costs.select("tcid", "treatment_cost")
     rows = (treatments
             .join(db.diagnosis_info.select("did", "cid"), "did")
             .join(visits, "cid")

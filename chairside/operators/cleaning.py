@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chairside.operators.cascade import apply_removals, removed_keys
 from chairside.sources.schema import table
 from chairside.sources.tables import ClinicTables
+from chairside.sources.workspace import stored
 
 # Text columns whose blank values become NULL.
 BLANK_COLUMNS = {
@@ -36,11 +37,11 @@ def duplicate_patients(db: ClinicTables) -> DataFrame:
     """``pid, kept_pid, contact_no`` for every patient that repeats an earlier contact number.
 
     The lowest ``pid`` (string order) of each non-NULL number is kept. The minimum
-    per number is partially aggregated before its shuffle, and joined back on the
-    number; AQE splits a number shared by very many patients.
+    per number is written before it is joined back on the number, so that Spark can
+    split the join at a number that very many patients share.
     """
     p = db.patient_info.where(F.col("contact_no").isNotNull()).select("pid", "contact_no")
-    kept = p.groupBy("contact_no").agg(F.min("pid").alias("kept_pid"))
+    kept = stored(p.groupBy("contact_no").agg(F.min("pid").alias("kept_pid")), "kept-patients")
     return (p.join(kept, "contact_no").where(F.col("pid") != F.col("kept_pid"))
             .select("pid", "kept_pid", "contact_no"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from chairside.functions.labels import group_labels
 from chairside.functions.numbers import percent, round_ratio
 from chairside.functions.people import AGE_BANDS_HYPHEN, REPORT_DATE, age_band
-from chairside.operators.links import bounded_broadcast, unique_treatments
+from chairside.operators.links import unique_treatments
 from chairside.sources.tables import ClinicTables
 
 LONG = T.LongType()
@@ -170,8 +170,8 @@ def _delays_per_tcid(db: ClinicTables) -> DataFrame:
 
 def days_to_treatment(db: ClinicTables) -> DataFrame:
     """Mean visit-to-treatment days per procedure-name group (1 dp), longest first."""
-    per_tcid = _delays_per_tcid(db).join(bounded_broadcast(
-        db.treatment_costs.select("tcid", "treatment")), "tcid")
+    per_tcid = _delays_per_tcid(db).join(
+        db.treatment_costs.select("tcid", "treatment"), "tcid")
     grouped = group_labels(per_tcid, ["treatment"], {
         "total_cases": ("sum", F.col("cases")),
         "delay_sum": ("sum", F.col("delay_sum")),
@@ -202,7 +202,7 @@ def _doctor_case_groups(db: ClinicTables) -> DataFrame:
     """``doctor_name, department, total_cases`` over doctors with a known department."""
     per_doc = (db.diagnosis_info.where(F.col("docid").isNotNull())
                .groupBy("docid").agg(F.count(F.lit(1)).alias("n")))
-    depts = bounded_broadcast(db.dept_info.select("deptid", F.col("name").alias("department")))
+    depts = db.dept_info.select("deptid", F.col("name").alias("department"))
     doctors = (db.doctor_info.select("docid", F.col("name").alias("doctor_name"), "deptid")
                .join(depts, "deptid")
                .join(per_doc, "docid", "left"))
@@ -249,8 +249,8 @@ def treatment_rate_by_doctor(db: ClinicTables) -> DataFrame:
 
 def treatment_delay_stats(db: ClinicTables) -> DataFrame:
     """Delay count, mean (2 dp), max and min per catalog procedure id, longest mean first."""
-    per_tcid = _delays_per_tcid(db).join(bounded_broadcast(
-        db.treatment_costs.select("tcid", "treatment")), "tcid")
+    per_tcid = _delays_per_tcid(db).join(
+        db.treatment_costs.select("tcid", "treatment"), "tcid")
     return (per_tcid
             .select("tcid", "treatment",
                     F.col("cases").alias("total_cases"),

@@ -1,17 +1,9 @@
 """Patient identity clusters: registrations linked through a shared phone or e-mail.
 
-The link relation is turned into a bipartite graph between patients and
-identifiers (``phone:<number>``, ``email:<address>``); clusters are its
-connected components. No pairs within a group are ever formed, so a number
-shared by a third of all patients costs one edge per patient.
-
-Components are found by min-label propagation: each identifier takes the
-smallest label of its patients, each patient the smallest label of its
-identifiers, then every patient jumps to the label of its label (pointer
-jumping), which shortens long chains geometrically. All three steps are
-aggregations or joins with map-side partial aggregation. Rounds repeat until no
-label changes; each round's labels are checkpointed to the shared folder so the
-plan does not grow with the number of rounds.
+Everyone who shares an identifier (``phone:<number>``, ``email:<address>``) is linked to
+the smallest patient id that has it, so a number shared by a third of all patients costs
+one link per patient. Clusters are the connected components of these links, however
+long the chains are.
 """
 
 from __future__ import annotations
@@ -19,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairside.operators.components import connected_components
 from chairside.sources.tables import ClinicTables
-from chairside.sources.workspace import ensure_checkpoint_dir
+from chairside.sources.workspace import stored
 
 
 def identity_edges(db: ClinicTables) -> DataFrame:
@@ -34,37 +27,19 @@ def identity_edges(db: ClinicTables) -> DataFrame:
     return phone.unionByName(mail).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``pid, label`` where ``label`` is the smallest ``pid`` of the pid's component.
+def identity_links(edges: DataFrame) -> DataFrame:
+    """``a, b``: each pid with the smallest pid of each of its identifiers.
 
-    ``edges`` has columns ``pid, ident``; only pids with at least one edge appear.
+    The smallest ones are written first: Spark can then split the join at an identifier
+    that very many patients share.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("pid").distinct().withColumn("label", F.col("pid")).checkpoint()
-    for _ in range(max_rounds):
-        by_ident = (edges.join(labels, "pid")
-                    .groupBy("ident").agg(F.min("label").alias("label")))
-        by_pid = (edges.join(by_ident, "ident")
-                  .groupBy("pid").agg(F.min("label").alias("label")))
-        jumped = (by_pid.alias("a")
-                  .join(by_pid.alias("b"), F.col("a.label") == F.col("b.pid"), "left")
-                  .select(F.col("a.pid").alias("pid"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "pid")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if not changed:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    smallest = stored(edges.groupBy("ident").agg(F.min("pid").alias("b")), "smallest-patients")
+    return edges.join(smallest, "ident").select(F.col("pid").alias("a"), "b")
 
 
 def patient_identity_clusters(db: ClinicTables) -> DataFrame:
     """``pid, cluster_id, cluster_size`` for patients in clusters of two or more."""
-    labels = connected_labels(identity_edges(db))
+    labels = connected_components(identity_links(identity_edges(db))).toDF("pid", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes.where(F.col("cluster_size") > 1), "label")
             .select("pid", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -1,15 +1,10 @@
 """Join building blocks shared by the reports, audits and billing.
 
-Two concerns live here:
-
-* ``treatment_info`` may hold exact copies of a row, and a row may be copied
-  very many times. Every job counts copies once. They are collapsed by a
-  per-``tid`` aggregation whose partial step runs before the shuffle, so however
-  many copies a row has, each map task sends one of them; the result comes out
-  hash-partitioned and sorted by ``tid``, ready for a join on it.
-* Only the two fixed-size dimensions (departments and the price catalog) may be
-  broadcast, and only after a row count proves them small; otherwise Spark's own
-  size-based planning (and AQE at run time) picks the join.
+``treatment_info`` may hold exact copies of a row, and a row may be copied very many
+times. Every job counts copies once. They are collapsed by a per-``tid`` aggregation
+whose partial step runs before the shuffle, so however many copies a row has, each map
+task sends one of them; the result comes out hash-partitioned and sorted by ``tid``,
+ready for a join on it. Spark itself chooses each join by the sizes of its sides.
 """
 
 from __future__ import annotations
@@ -17,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we broadcast explicitly; a catalog row is ~100 bytes, so this
-# bounds a broadcast to a few megabytes.
-BROADCAST_ROW_LIMIT = 50_000
-
 
 def unique_treatments(treatments: DataFrame, *columns: str) -> DataFrame:
     """One row per ``tid`` with ``columns`` (all columns when none are named).
@@ -30,14 +21,3 @@ def unique_treatments(treatments: DataFrame, *columns: str) -> DataFrame:
     """
     keep = [c for c in (columns or treatments.columns) if c != "tid"]
     return treatments.groupBy("tid").agg(*[F.min(c).alias(c) for c in keep])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it alone.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    bound is broken; beyond the bound the planner falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

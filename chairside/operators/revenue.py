@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from chairside.functions.labels import fold, group_labels
 from chairside.functions.numbers import mean, percent
 from chairside.functions.people import patient_name
-from chairside.operators.links import bounded_broadcast, unique_treatments
+from chairside.operators.links import unique_treatments
 from chairside.sources.tables import ClinicTables
 
 LONG = T.LongType()
@@ -95,7 +95,7 @@ def _bills_per_tcid(db: ClinicTables) -> DataFrame:
 
 def _revenue_per_name(db: ClinicTables) -> DataFrame:
     per_tcid = _bills_per_tcid(db).join(
-        bounded_broadcast(db.treatment_costs.select("tcid", "treatment")), "tcid")
+        db.treatment_costs.select("tcid", "treatment"), "tcid")
     return group_labels(per_tcid, ["treatment"], {"n": ("sum", F.col("n")),
                                                   "gross": ("sum", F.col("gross"))})
 
@@ -192,7 +192,7 @@ def doctor_revenue(db: ClinicTables) -> DataFrame:
                .groupBy("did").agg(F.sum("n").alias("n"), F.sum("gross").alias("gross")))
     per_doc = (per_did.join(db.diagnosis_info.select("did", "docid"), "did")
                .groupBy("docid").agg(F.sum("n").alias("n"), F.sum("gross").alias("gross")))
-    depts = bounded_broadcast(db.dept_info.select("deptid", F.col("name").alias("department")))
+    depts = db.dept_info.select("deptid", F.col("name").alias("department"))
     doctors = (db.doctor_info.select("docid", F.col("name").alias("doctor_name"), "deptid")
                .join(depts, "deptid").join(per_doc, "docid"))
     grouped = group_labels(doctors, ["doctor_name", "department"],

@@ -175,13 +175,11 @@ def publish_consistent_tables(spark: SparkSession, db: ClinicTables, out: str) -
         frames = {}
         for name in names:
             kept = db.get(name)
-            for i, ref in enumerate(references_from(name)):
-                parent_key = table(ref.parent).key
-                ok = f"_ok{i}"
-                parents = (survivors[ref.parent].select(F.col(parent_key).alias(ref.column))
-                           .where(F.col(ref.column).isNotNull()).distinct().withColumn(ok, F.lit(1)))
-                kept = (kept.join(parents, ref.column, "left")
-                        .where(F.col(ref.column).isNull() | F.col(ok).isNotNull()).drop(ok))
+            for ref in references_from(name):
+                parents = survivors[ref.parent].select(F.col(table(ref.parent).key).alias(ref.column))
+                # Rows without a reference stay, and keep out of the join, where they would meet in one task.
+                kept = (kept.where(F.col(ref.column).isNotNull()).join(parents, ref.column, "left_semi")
+                        .unionByName(kept.where(F.col(ref.column).isNull())))
             frames[name] = kept.select(*table(name).column_names)
         # Tables of one level depend only on lower levels, so they are written together.
         sinks.write_frames(frames, out)

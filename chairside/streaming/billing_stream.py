@@ -1,7 +1,7 @@
 """Billing treatments as they arrive on a stream.
 
 Treatment rows stream in from a folder of Parquet files; diagnoses, visits,
-policies and the catalog are read as they stand when each micro-batch runs.
+policies and the catalog are opened anew for each micro-batch, as they then stand.
 State lives in two tables: the bills table and a compact table of billed visit
 ids, seeded once from the stored bills when the stream starts. Each micro-batch
 
@@ -22,6 +22,8 @@ never rescans the treatment history to learn which visits were billed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ from chairside.sources.tables import ClinicTables, load_tables
 from chairside.sources.workspace import ensure_checkpoint_dir, fresh_path
 
 STREAM_PREFIX = "stream-"
+#: Each micro-batch reads the stored bills once, so it should be large.
+BATCH_BYTES = 64 * 1024**3
 
 
 def _batch_run(batch_id: int) -> str:
@@ -67,36 +71,42 @@ def bill_batch(db: ClinicTables, bills_path: str, visits_path: str,
     rows.select("cid").distinct().write.mode("overwrite").parquet(_batch_path(visits_path, run))
 
 
-def start_stream_billing(spark: SparkSession, db: ClinicTables, treatments_path: str,
-                         bills_path: str, checkpoint: str, files_per_batch: int = 1,
+def start_stream_billing(spark: SparkSession, open_tables: Callable[[], ClinicTables], treatments_path: str,
+                         bills_path: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES,
                          available_now: bool = True, visits_path: str | None = None):
     """Start the streaming biller; returns the ``StreamingQuery``.
 
     ``treatments_path`` is a Parquet file or folder of treatment rows;
     ``checkpoint`` holds the stream's offsets and, unless ``visits_path`` is given,
     the billed-visit table. With ``available_now`` the query processes what is
-    there in micro-batches of ``files_per_batch`` files, then stops.
+    there in micro-batches of about ``bytes_per_batch`` of files, one at least, then
+    stops. ``open_tables`` opens the clinic tables; it is called for each micro-batch,
+    since an open table doesn't show files that are added later.
     """
     visits_path = visits_path or f"{checkpoint.rstrip('/')}/billed_visits"
-    if not _has_seed(spark, visits_path):
-        seed_billed_visits(db, visits_path)
+    if not _is_seeded(spark, checkpoint):
+        seed_billed_visits(open_tables(), visits_path)
+        spark.range(1).write.mode("overwrite").parquet(_seeded_path(checkpoint))
     stream = (spark.readStream.schema(table("treatment_info").schema)
-              .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(treatments_path))
     writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: bill_batch(db, bills_path, visits_path, batch, batch_id))
+              .foreachBatch(lambda batch, batch_id: bill_batch(open_tables(), bills_path, visits_path, batch, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _has_seed(spark: SparkSession, visits_path: str) -> bool:
-    """Whether the billed-visit table was seeded by an earlier start of this stream."""
+def _seeded_path(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/seeded"
+
+
+def _is_seeded(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether an earlier start finished the billed-visit table's seed; its mark has a row only then."""
     try:
-        spark.read.schema("cid string").parquet(_batch_path(visits_path, SEED_BATCH))
+        return not spark.read.schema("id long").parquet(_seeded_path(checkpoint)).isEmpty()
     except AnalysisException:
         return False
-    return True
 
 
 def streamed_bills(spark: SparkSession, bills_path: str) -> DataFrame:
@@ -114,6 +124,6 @@ def stream_billing(spark: SparkSession, path: str) -> DataFrame:
     # A glob naming the table exactly: the file source then accepts a table stored as
     # a single Parquet file as well as a folder of files.
     source = f"{path.rstrip('/')}/treatment_info.parque[t]"
-    query = start_stream_billing(spark, db, source, bills_path, f"{work}/checkpoint")
+    query = start_stream_billing(spark, lambda: load_tables(spark, path), source, bills_path, f"{work}/checkpoint")
     query.awaitTermination()
     return streamed_bills(spark, bills_path)

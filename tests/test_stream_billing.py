@@ -9,7 +9,7 @@ from chairside.sources import bills as store
 from chairside.sources.schema import table
 from chairside.sources.tables import load_tables
 from chairside.sources.workspace import fresh_path
-from chairside.streaming.billing_stream import start_stream_billing, streamed_bills
+from chairside.streaming.billing_stream import _is_seeded, _seeded_path, start_stream_billing, streamed_bills
 
 
 def _landing(spark, db, path, parts):
@@ -29,7 +29,7 @@ def test_stream_bills_each_tid_once_and_each_fee_once(spark, sf001):
     bills_path = f"{work}/bills"
     store.start_bills_table(db.billing_info, bills_path)
     source = f"{landing}/*"
-    q = start_stream_billing(spark, db, source, bills_path, f"{work}/checkpoint", files_per_batch=1)
+    q = start_stream_billing(spark, lambda: db, source, bills_path, f"{work}/checkpoint", bytes_per_batch=1)
     q.awaitTermination()
     new = streamed_bills(spark, bills_path)
     expected = {r["tid"] for r in billing.unbilled_billable_treatments(db).select("tid").collect()}
@@ -43,7 +43,7 @@ def test_stream_bills_each_tid_once_and_each_fee_once(spark, sf001):
 
     # A restart from the same checkpoint with nothing new appends nothing.
     before = store.read_bills(spark, bills_path).count()
-    q2 = start_stream_billing(spark, db, source, bills_path, f"{work}/checkpoint", files_per_batch=1)
+    q2 = start_stream_billing(spark, lambda: db, source, bills_path, f"{work}/checkpoint", bytes_per_batch=1)
     q2.awaitTermination()
     assert store.read_bills(spark, bills_path).count() == before
     assert table("billing_info").column_names == new.columns
@@ -64,10 +64,10 @@ def test_restart_with_new_files_bills_each_treatment_once(spark, sf001):
             spark.read.parquet(f"{staged}/batch{i}").write.parquet(f"{landing}/batch{i}")
 
     land([0, 1])
-    start_stream_billing(spark, db, f"{landing}/*", bills_path, checkpoint).awaitTermination()
+    start_stream_billing(spark, lambda: db, f"{landing}/*", bills_path, checkpoint).awaitTermination()
     first = streamed_bills(spark, bills_path).count()
     land([2, 3])
-    start_stream_billing(spark, db, f"{landing}/*", bills_path, checkpoint).awaitTermination()
+    start_stream_billing(spark, lambda: db, f"{landing}/*", bills_path, checkpoint).awaitTermination()
     new = streamed_bills(spark, bills_path)
     tids = [r["tid"] for r in new.select("tid").collect()]
     expected = {r["tid"] for r in billing.unbilled_billable_treatments(db).select("tid").collect()}
@@ -76,3 +76,12 @@ def test_restart_with_new_files_bills_each_treatment_once(spark, sf001):
     linked = new.join(db.treatment_info.select("tid", "did").distinct(), "tid").join(
         db.diagnosis_info.select("did", "cid"), "did")
     assert linked.where(F.col("consultation_fee") > 0).groupBy("cid").count().where("count > 1").count() == 0
+
+
+def test_an_interrupted_seed_is_written_again(spark):
+    checkpoint = fresh_path(spark, "test_seed")
+    assert not _is_seeded(spark, checkpoint)
+    spark.range(0).write.parquet(_seeded_path(checkpoint))  # a folder without the row that marks the end
+    assert not _is_seeded(spark, checkpoint)
+    spark.range(1).write.mode("overwrite").parquet(_seeded_path(checkpoint))
+    assert _is_seeded(spark, checkpoint)
