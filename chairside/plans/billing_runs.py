@@ -1,8 +1,8 @@
 """Billing jobs: append new bills to a bills table, or rebuild it.
 
 A bills table is a folder managed by :mod:`chairside.sources.bills`. The
-``(spark, path)`` jobs start a bills table in the shared folder from the stored
-``billing_info`` of ``path`` and run against it, leaving the input untouched.
+``(spark, path)`` jobs start a bills table in the shared folder that reads the stored
+``billing_info`` of ``path`` where it lies, and add only their own bills.
 """
 
 from __future__ import annotations
@@ -29,43 +29,42 @@ def bill_new_treatments(spark: SparkSession, db: ClinicTables, bills_path: str,
     return store.read_run(spark, bills_path, run_id)
 
 
-def _started_table(spark: SparkSession, db: ClinicTables) -> str:
+def _started_table(spark: SparkSession, path: str) -> str:
     bills_path = fresh_path(spark, "bills")
-    store.start_bills_table(db.billing_info, bills_path)
+    store.adopt_bills(spark, f"{path.rstrip('/')}/billing_info.parquet", bills_path)
     return bills_path
 
 
 def generate_billing(spark: SparkSession, path: str) -> DataFrame:
     """New bills for unbilled billable treatments, fee charged once per run and visit."""
     db = load_tables(spark, path)
-    return bill_new_treatments(spark, db, _started_table(spark, db), fee_scope="run")
+    return bill_new_treatments(spark, db, _started_table(spark, path), fee_scope="run")
 
 
 def generate_billing_visit_fee(spark: SparkSession, path: str) -> DataFrame:
     """New bills, charging each visit's fee at most once across runs."""
     db = load_tables(spark, path)
-    return bill_new_treatments(spark, db, _started_table(spark, db), fee_scope="visit")
+    return bill_new_treatments(spark, db, _started_table(spark, path), fee_scope="visit")
 
 
 def billed_by_payment_model(spark: SparkSession, path: str) -> DataFrame:
     """Run billing, then report bills and revenue per payment model over all bills."""
     db = load_tables(spark, path)
-    bills_path = _started_table(spark, db)
+    bills_path = _started_table(spark, path)
     bill_new_treatments(spark, db, bills_path, fee_scope="run")
     return revenue.revenue_by_payment_model(
         db.with_tables(billing_info=store.read_bills(spark, bills_path)))
 
 
 def publish_rebuilt_bills(spark: SparkSession, db: ClinicTables, bills_path: str) -> DataFrame:
-    """Price every billable treatment from scratch into a new bills table at ``bills_path``.
+    """Price every billable treatment from scratch and replace all bills at ``bills_path``.
 
-    The new table is written to a folder no reader uses yet; readers of the old
-    table never see a partial result, and switch over by opening the new path
-    once this returns.
+    Readers of ``bills_path`` see the old bills until all new ones are written, and only
+    the new ones from then on. A rebuild that stops on the way changes nothing.
     """
-    store.append_run(billing.rebuilt_bills(db, materialize=True), bills_path, store.SEED_RUN)
+    store.append_run(billing.rebuilt_bills(db, materialize=True), bills_path, store.new_run_id("rebuild"), replaces=True)
     return store.read_bills(spark, bills_path)
 
 
 def rebuild_billing(spark: SparkSession, path: str) -> DataFrame:
-    return publish_rebuilt_bills(spark, load_tables(spark, path), fresh_path(spark, "bills_rebuilt"))
+    return publish_rebuilt_bills(spark, load_tables(spark, path), _started_table(spark, path))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chairside.operators import audit, cascade, cleaning, integrity
 from chairside.sources import sinks
+from chairside.sources.csv import load_csv, parse_failures, typed
 from chairside.sources.schema import TABLES, references_from, table
 from chairside.sources.tables import ClinicTables, load_tables, read_table
 from chairside.sources.workspace import fresh_path
@@ -35,10 +36,36 @@ def publish_loaded_tables(spark: SparkSession, source: str, out: str) -> DataFra
     ``table_name, key_value, column_name, rule``.
     """
     db = load_tables(spark, source)
+    return _publish_checked(spark, {spec.name: db.get(spec.name).withColumn("_rules", integrity.rule_checks(spec))
+                                    for spec in TABLES}, out)
+
+
+#: Tables that other systems deliver as CSV; bills are made here.
+EXTRACTS = tuple(spec.name for spec in TABLES if spec.name != "billing_info")
+
+
+def publish_csv_extracts(spark: SparkSession, source: str, out: str, names: tuple[str, ...] = EXTRACTS,
+                         multi_line: bool = False) -> DataFrame:
+    """Load the extracts ``{source}/{table}.csv`` as :func:`publish_loaded_tables` loads tables.
+
+    A value that is no number or date where one is declared breaks the rule
+    ``unparseable``, and its row is quarantined.
+    """
+    flagged = {}
+    for name in names:
+        raw = load_csv(spark, f"{source.rstrip('/')}/{name}.csv", name, raw=True, multi_line=multi_line)
+        others = F.filter(integrity.rule_checks(table(name)),  # an unparseable value isn't missing, too
+                          lambda rule: ~F.exists("_unparsed", lambda bad: bad.column_name == rule.column_name))
+        flagged[name] = (typed(raw, name, parse_failures(raw, name).alias("_unparsed"))
+                         .withColumn("_rules", F.concat("_unparsed", others)).drop("_unparsed"))
+    return _publish_checked(spark, flagged, out)
+
+
+def _publish_checked(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write rows with an empty ``_rules`` once each, the others to the quarantine; return the counts."""
     accepted, quarantine, parts = {}, [], []
-    for spec in TABLES:
-        flagged = db.get(spec.name).withColumn("_rules", integrity.rule_checks(spec))
-        broken = F.size("_rules") > 0
+    for spec in map(table, tables):
+        flagged, broken = tables[spec.name], F.size("_rules") > 0
         accepted[spec.name] = flagged.where(~broken).drop("_rules").dropDuplicates()
         quarantine.append(flagged.where(broken).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("string").alias("key_value"),
@@ -47,7 +74,7 @@ def publish_loaded_tables(spark: SparkSession, source: str, out: str) -> DataFra
                                              F.count_if(broken).alias("rows_rejected"))))
     accepted[QUARANTINE] = reduce(DataFrame.unionByName, quarantine)
     sinks.write_frames(accepted, out)
-    parts += [(spec.name, _count(read_table(spark, out, spec.name), "rows_written")) for spec in TABLES]
+    parts += [(name, _count(read_table(spark, out, name), "rows_written")) for name in tables]
     counts = _stack_counts(parts, ("rows_read", "rows_rejected", "rows_written"))
     return counts.select("table_name", "rows_read", "rows_rejected",
                          (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_written")).alias("rows_repeated"),

@@ -1,10 +1,9 @@
-"""The bills table: Parquet partitioned by billing run.
+"""The bills table: the stored bills, and a run for each billing job.
 
-Each billing run appends exactly one partition, ``billing_run=<run id>``, and never
-touches earlier ones, so existing bills are neither changed nor repriced. A run
-that dies before Spark commits its job leaves no visible files; rerunning it
-prices the same treatments again, because new bills are always found by an
-anti join against everything already stored.
+A billing run is added as a whole (see :mod:`chairside.sources.runs`) and never touches
+earlier ones, so existing bills are neither changed nor repriced. A run that stops on the
+way leaves nothing visible; the next one prices the same treatments again, because new
+bills are always found by an anti join against everything already stored.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.sources import runs
+from chairside.sources.runs import RUN_COLUMN
 from chairside.sources.schema import table
 
-RUN_COLUMN = "billing_run"
 SEED_RUN = "seed"
 
 
@@ -26,21 +26,20 @@ def new_run_id(prefix: str = "run") -> str:
     return f"{prefix}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def run_path(path: str, run_id: str) -> str:
-    return f"{path.rstrip('/')}/{RUN_COLUMN}={run_id}"
-
-
 def start_bills_table(bills: DataFrame, path: str) -> None:
     """Create a bills table at ``path`` holding ``bills`` as its first (seed) run."""
-    bills.select(*table("billing_info").column_names).write.mode("errorifexists").parquet(
-        run_path(path, SEED_RUN))
+    append_run(bills, path, SEED_RUN)
+
+
+def adopt_bills(spark: SparkSession, stored: str, path: str) -> None:
+    """Create a bills table at ``path`` that reads its first bills from Parquet where they lie."""
+    runs.adopt_run(spark, stored, path, SEED_RUN)
 
 
 def read_bills(spark: SparkSession, path: str, with_run: bool = False) -> DataFrame:
-    """All bills stored at ``path`` (every run), with the declared bill columns."""
-    spec = table("billing_info")
-    df = spark.read.schema(spec.schema.add(RUN_COLUMN, "string")).parquet(path)
-    return df if with_run else df.select(*spec.column_names)
+    """All bills of the table at ``path``, with the declared bill columns."""
+    df = runs.read_runs(spark, path, table("billing_info").schema)
+    return df if with_run else df.drop(RUN_COLUMN)
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
@@ -48,14 +47,13 @@ def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     return read_bills(spark, path, with_run=True).where(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)
 
 
-def append_run(bills: DataFrame, path: str, run_id: str, replace: bool = False) -> None:
-    """Write ``bills`` as the partition of run ``run_id``.
+def append_run(bills: DataFrame, path: str, run_id: str, replaces: bool = False) -> None:
+    """Add ``bills`` as run ``run_id``; written again, as a replayed micro-batch is, it counts once.
 
-    With ``replace`` the partition is rewritten, which makes a replayed streaming
-    micro-batch idempotent; otherwise an existing partition is an error.
+    With ``replaces`` they take the place of all earlier bills: readers of ``path`` see
+    the old bills until the run is complete, and only the new ones from then on.
     """
-    mode = "overwrite" if replace else "errorifexists"
-    bills.select(*table("billing_info").column_names).write.mode(mode).parquet(run_path(path, run_id))
+    runs.append_run(bills.select(*table("billing_info").column_names), path, run_id, replaces)
 
 
 def append_bills(bills: DataFrame, path: str, run_id: str | None = None) -> str:

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chairside.sources.schema import table
-from chairside.sources.tables import conform
 
 
-def load_csv(spark: SparkSession, path: str, name: str, raw: bool = False) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, name: str, raw: bool = False,
+             multi_line: bool = False) -> DataFrame:
     """Read the extract at ``path`` as table ``name``.
 
     Typed reads fail fast on a value that does not parse. With ``raw`` every
     column is read as text, so :func:`parse_failures` can report bad values and
-    :func:`chairside.sources.tables.conform` can cast the rest.
+    :func:`typed` can cast the rest. Set ``multi_line`` if quoted values hold line breaks;
+    Spark then can't split a file, and one task reads each.
     """
     spec = table(name)
     schema = (T.StructType([T.StructField(c, T.StringType(), True) for c in spec.column_names])
@@ -30,7 +31,7 @@ def load_csv(spark: SparkSession, path: str, name: str, raw: bool = False) -> Da
     reader = (spark.read.schema(schema)
               .option("header", True)
               .option("encoding", "UTF-8")
-              .option("multiLine", True)
+              .option("multiLine", multi_line)
               .option("mode", "PERMISSIVE" if raw else "FAILFAST")
               .option("dateFormat", "yyyy-MM-dd"))
     return reader.csv(path)
@@ -53,7 +54,6 @@ def parse_failures(raw: DataFrame, name: str) -> Column:
         "array<struct<column_name:string,rule:string>>")
 
 
-def typed(raw: DataFrame, name: str) -> DataFrame:
-    """Cast raw text columns to the declared types (unparseable values become NULL)."""
-    spec = table(name)
-    return conform(raw.select(*[F.col(c.name).try_cast(c.dtype).alias(c.name) for c in spec.columns]), name)
+def typed(raw: DataFrame, name: str, *others: Column) -> DataFrame:
+    """Raw text columns in their declared types (unparseable values become NULL), and ``others``."""
+    return raw.select(*[F.col(c.name).try_cast(c.dtype).alias(c.name) for c in table(name).columns], *others)

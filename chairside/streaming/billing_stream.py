@@ -10,11 +10,11 @@ ids, seeded once from the stored bills when the stream starts. Each micro-batch
    which also absorbs repeated and replayed rows,
 3. charges a visit's fee only if the visit is not in the billed-visit table, on
    its earliest ``(treatment_date, tid)`` row in the batch,
-4. writes its bills as partition ``billing_run=stream-<batch id>`` and then the
-   visits it billed as partition ``batch=<batch id>`` of the visit table,
-   replacing both if the batch is replayed after a failure.
+4. writes its bills as run ``stream-<batch id>`` of the bills table and then the
+   visits it billed as the same run of the visit table; if the batch is replayed
+   after a failure, only its newest run counts.
 
-Steps 2 and 3 read the state without the current batch's partitions, so a replay
+Steps 2 and 3 read the state without the current batch's runs, so a replay
 recomputes exactly the same bills. Together with Spark's checkpointed offsets
 this gives each tid exactly one bill and each visit its fee once, and a batch
 never rescans the treatment history to learn which visits were billed.
@@ -24,12 +24,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chairside.operators import billing
 from chairside.sources import bills as store
+from chairside.sources import runs
 from chairside.sources.schema import table
 from chairside.sources.tables import ClinicTables, load_tables
 from chairside.sources.workspace import ensure_checkpoint_dir, fresh_path
@@ -43,17 +44,12 @@ def _batch_run(batch_id: int) -> str:
     return f"{STREAM_PREFIX}{batch_id:012d}"
 
 
-BATCH_COLUMN = "batch"
-SEED_BATCH = "seed"
-
-
-def _batch_path(visits_path: str, batch: str) -> str:
-    return f"{visits_path.rstrip('/')}/{BATCH_COLUMN}={batch}"
+VISITS = StructType([StructField("cid", StringType())])
 
 
 def seed_billed_visits(db: ClinicTables, visits_path: str) -> None:
     """Write the ids of visits that already have a bill, as the seed of the visit table."""
-    billing.billed_visits(db).write.mode("overwrite").parquet(_batch_path(visits_path, SEED_BATCH))
+    runs.append_run(billing.billed_visits(db), visits_path, store.SEED_RUN)
 
 
 def bill_batch(db: ClinicTables, bills_path: str, visits_path: str,
@@ -64,11 +60,10 @@ def bill_batch(db: ClinicTables, bills_path: str, visits_path: str,
     run = _batch_run(batch_id)
     earlier = (store.read_bills(spark, bills_path, with_run=True)
                .where(F.col(store.RUN_COLUMN) != run).drop(store.RUN_COLUMN))
-    charged = (spark.read.schema(f"cid string, {BATCH_COLUMN} string").parquet(visits_path)
-               .where(F.col(BATCH_COLUMN) != run).select("cid"))
+    charged = runs.read_runs(spark, visits_path, VISITS).where(F.col(runs.RUN_COLUMN) != run).select("cid")
     rows = billing.billable_treatments(db.with_tables(treatment_info=batch), earlier).checkpoint()
-    store.append_run(billing.price_bills(rows, charged), bills_path, run, replace=True)
-    rows.select("cid").distinct().write.mode("overwrite").parquet(_batch_path(visits_path, run))
+    store.append_run(billing.price_bills(rows, charged), bills_path, run)
+    runs.append_run(rows.select("cid").distinct(), visits_path, run)
 
 
 def start_stream_billing(spark: SparkSession, open_tables: Callable[[], ClinicTables], treatments_path: str,
@@ -84,9 +79,8 @@ def start_stream_billing(spark: SparkSession, open_tables: Callable[[], ClinicTa
     since an open table doesn't show files that are added later.
     """
     visits_path = visits_path or f"{checkpoint.rstrip('/')}/billed_visits"
-    if not _is_seeded(spark, checkpoint):
+    if store.SEED_RUN not in runs.finished_runs(spark, visits_path):  # the first start, or it stopped on the way
         seed_billed_visits(open_tables(), visits_path)
-        spark.range(1).write.mode("overwrite").parquet(_seeded_path(checkpoint))
     stream = (spark.readStream.schema(table("treatment_info").schema)
               .option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(treatments_path))
@@ -97,18 +91,6 @@ def start_stream_billing(spark: SparkSession, open_tables: Callable[[], ClinicTa
     return writer.start()
 
 
-def _seeded_path(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/seeded"
-
-
-def _is_seeded(spark: SparkSession, checkpoint: str) -> bool:
-    """Whether an earlier start finished the billed-visit table's seed; its mark has a row only then."""
-    try:
-        return not spark.read.schema("id long").parquet(_seeded_path(checkpoint)).isEmpty()
-    except AnalysisException:
-        return False
-
-
 def streamed_bills(spark: SparkSession, bills_path: str) -> DataFrame:
     """Bills written by the streaming biller."""
     return (store.read_bills(spark, bills_path, with_run=True)
@@ -117,10 +99,9 @@ def streamed_bills(spark: SparkSession, bills_path: str) -> DataFrame:
 
 def stream_billing(spark: SparkSession, path: str) -> DataFrame:
     """Stream ``treatment_info`` under ``path`` through the biller and return the new bills."""
-    db = load_tables(spark, path)
     work = fresh_path(spark, "stream_billing")
     bills_path = f"{work}/bills"
-    store.start_bills_table(db.billing_info, bills_path)
+    store.adopt_bills(spark, f"{path.rstrip('/')}/billing_info.parquet", bills_path)
     # A glob naming the table exactly: the file source then accepts a table stored as
     # a single Parquet file as well as a folder of files.
     source = f"{path.rstrip('/')}/treatment_info.parque[t]"

@@ -5,7 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from chairside.plans.publish import EXTRACTS, publish_csv_extracts
 from chairside.sources.csv import load_csv, parse_failures, typed
+from chairside.sources.schema import table
+from chairside.sources.tables import read_table
+from chairside.sources.workspace import fresh_path
 from tests.helpers import D, day
 
 # Invented extract rows; the header names differ from the declared columns on purpose.
@@ -50,3 +54,24 @@ def test_typed_read_keeps_placeholders_and_flags_overflow_in_raw_mode(spark):
     ok = load_csv(spark, path, "treatment_costs").where(F.col("tcid") != "TC9")
     rows = {r["tcid"]: (r["treatment"], r["treatment_cost"]) for r in ok.collect()}
     assert rows == {"TC1": ("Scaling", D("160.00")), "0": ("N/A", D("0.00"))}
+
+
+def test_extracts_load_as_typed_tables_with_a_quarantine(spark):
+    source = tempfile.mkdtemp(prefix="csv-test-")
+    for name in EXTRACTS:  # invented extracts: a header and one row of short values for each table
+        values = {"DateType": "2024-01-02", "StringType": "x", "DecimalType": "1", "IntegerType": "1"}
+        columns = table(name).columns
+        with open(os.path.join(source, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            rows = [",".join(values[type(c.dtype).__name__] for c in columns)] * 2
+            f.write("\r\n".join([",".join(c.name for c in columns), *rows, ""]))
+    with open(os.path.join(source, "patient_info.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(PATIENTS)
+    with open(os.path.join(source, "treatment_costs.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(CATALOG)
+    out = fresh_path(spark, "test_extracts")
+    counts = {r["table_name"]: tuple(r)[1:] for r in publish_csv_extracts(spark, source, out).collect()}
+    assert counts == {name: (2, 0, 1, 1) for name in EXTRACTS} | {"patient_info": (2, 1, 0, 1), "treatment_costs": (3, 1, 0, 2)}
+    bad = spark.read.parquet(f"{out}/_quarantine.parquet").collect()
+    assert sorted(map(tuple, bad)) == [("patient_info", "P002", "dob", "unparseable"),
+                                       ("treatment_costs", "TC9", "treatment_cost", "unparseable")]
+    assert [r["dob"] for r in read_table(spark, out, "patient_info").collect()] == [day("1990-04-02")]

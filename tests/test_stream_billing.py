@@ -9,7 +9,8 @@ from chairside.sources import bills as store
 from chairside.sources.schema import table
 from chairside.sources.tables import load_tables
 from chairside.sources.workspace import fresh_path
-from chairside.streaming.billing_stream import _is_seeded, _seeded_path, start_stream_billing, streamed_bills
+from chairside.sources.runs import finished_runs
+from chairside.streaming.billing_stream import seed_billed_visits, start_stream_billing, streamed_bills
 
 
 def _landing(spark, db, path, parts):
@@ -78,10 +79,10 @@ def test_restart_with_new_files_bills_each_treatment_once(spark, sf001):
     assert linked.where(F.col("consultation_fee") > 0).groupBy("cid").count().where("count > 1").count() == 0
 
 
-def test_an_interrupted_seed_is_written_again(spark):
-    checkpoint = fresh_path(spark, "test_seed")
-    assert not _is_seeded(spark, checkpoint)
-    spark.range(0).write.parquet(_seeded_path(checkpoint))  # a folder without the row that marks the end
-    assert not _is_seeded(spark, checkpoint)
-    spark.range(1).write.mode("overwrite").parquet(_seeded_path(checkpoint))
-    assert _is_seeded(spark, checkpoint)
+def test_an_interrupted_seed_is_written_again(spark, sf001):
+    visits = fresh_path(spark, "test_seed")
+    # What a first start leaves that stopped while it wrote.
+    spark.range(1).select(F.lit("C0").alias("cid")).write.parquet(f"{visits}/run=seed/attempt=stopped")
+    assert finished_runs(spark, visits) == {}
+    seed_billed_visits(load_tables(spark, sf001), visits)
+    assert list(finished_runs(spark, visits)) == ["seed"]
