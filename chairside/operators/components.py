@@ -25,9 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("a", "b").where("a is not null and b is not null")
     loops = edges.where("a = b")
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _tied(both, F.col("b") > F.col("a"))
         edges = _tied(edges, F.lit(True))
@@ -37,8 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.min("component").alias("component")))
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 2**31)).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node's only edge leads to the smallest of its component, as in the end."""
+    ends = edges.select("a", F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+    return ends.groupBy("a").agg(F.max("up").alias("up"), F.count(F.lit(1)).alias("n")).where("up = 1 and n > 1").isEmpty()
 
 
 def _tied(edges: DataFrame, chosen) -> DataFrame:

@@ -13,11 +13,29 @@ from chairside.sources.schema import TABLE_NAMES
 from chairside.streaming import billing_stream
 
 JOB_MODULES = (reports, publish, billing_runs, billing_stream)
-# Queries whose rows come out in a stated order.
+# Reports whose rows come out in a stated order, and the columns that state it.
 ORDERED = {
-    "patients_by_location", "visits_by_month", "diagnosis_frequency", "treatment_rate_by_diagnosis",
-    "revenue_by_payment_model", "revenue_by_treatment", "top_treatments", "revenue_by_patient",
-    "cleaned_patients_by_location", "nonpositive_patient_amounts", "untreated_diagnoses",
+    "billed_by_payment_model": ("gross_revenue", "payment_model"),
+    "billing_lag_stats": ("bills", "payment_model"),
+    "cleaned_patients_by_location": ("patient_count", "address"),
+    "cleaned_revenue_by_patient": ("total_billed", "pid"),
+    "cleaned_top_complaints": ("freq", "chief_complaint"),
+    "days_to_treatment": ("avg_days_to_treatment", "treatment"),
+    "diagnosis_frequency": ("cases", "diagnosis"),
+    "doctor_workload": ("total_cases",),
+    "nonpositive_patient_amounts": ("bid",),
+    "patients_by_age": ("age_group",),
+    "patients_by_location": ("patient_count", "address"),
+    "revenue_by_month": ("month",),
+    "revenue_by_patient": ("total_billed", "pid"),
+    "revenue_by_payment_model": ("gross_revenue", "payment_model"),
+    "revenue_by_treatment": ("total_revenue", "treatment"),
+    "top_complaints": ("freq", "chief_complaint"),
+    "top_treatments": ("revenue", "treatment"),
+    "treatment_delay_stats": ("avg_delay_days", "tcid"),
+    "treatment_rate_by_diagnosis": ("treatment_rate_pct", "diagnosis"),
+    "untreated_diagnoses": ("pid", "diagnosis"),
+    "visits_by_month": ("month",),
 }
 
 
@@ -57,8 +75,5 @@ def test_job_matches_answer_sql(spark, sf001, duck, name):
     got = _rows(df.collect())
     assert len(got) == len(expected)
     assert sorted(got, key=_sort_key) == sorted(expected, key=_sort_key)
-    if name in ORDERED:
-        # Compare the sort keys only: rows tied on them may come in any order.
-        cols = df.columns
-        first = cols.index(df.columns[0])
-        assert [r[first] for r in got][:1] == [r[first] for r in expected][:1]
+    keys = [df.columns.index(column) for column in ORDERED.get(name, ())]
+    assert [[row[k] for k in keys] for row in got] == [[row[k] for k in keys] for row in expected]

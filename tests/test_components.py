@@ -5,8 +5,8 @@ from chairside.operators import components
 
 def test_long_chain_takes_few_rounds(spark, monkeypatch):
     rounds = []
-    state = components._state
-    monkeypatch.setattr(components, "_state", lambda edges: rounds.append(1) or state(edges))
+    state = components._are_stars
+    monkeypatch.setattr(components, "_are_stars", lambda edges: rounds.append(1) or state(edges))
     edges = [(i, i + 1) for i in range(1, 300)] + [(300, 0)]  # the smallest node is at the far end
     edges += [(1000, i) for i in range(1001, 1200)] + [(5000, 5000), (6000, None), (1000, 1001)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
