@@ -102,13 +102,18 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
 
 
-def _pairs_with_first(classes: DataFrame) -> DataFrame:
-    """``a, b, likely`` for classes and the first members, in several orders, of their buckets."""
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket, doc`` of buckets with several members, and in ``firsts`` the first in several orders."""
     bands = classes.select("doc", F.explode("bands").alias("bucket"))
     first = [F.min(F.col("doc").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in ORDERS]
     firsts = stored(bands.groupBy("bucket").agg(F.array_distinct(F.array(*first)).alias("firsts"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select("bucket", "firsts"), "near-buckets")
-    pairs = (bands.join(firsts, "bucket").select("doc", F.explode("firsts").alias("first")).where("doc <> first")
+    return stored(bands.join(firsts, "bucket"), "near-members")
+
+
+def _pairs_with_first(classes: DataFrame, shared: DataFrame) -> DataFrame:
+    """``a, b, likely`` for classes and the first members of their buckets."""
+    pairs = (shared.select("doc", F.explode("firsts").alias("first")).where("doc <> first")
              .select(F.greatest("doc", "first").alias("a"), F.least("doc", "first").alias("b")).distinct())
     own = classes.select("doc", "n_shingles", "sketch")
     both = pairs.join(own.toDF("a", "size", "one"), "a").join(own.toDF("b", "other_size", "other"), "b")
@@ -123,10 +128,10 @@ def _pairs_with_first(classes: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long, likely double"))
 
 
-def _pairs_between_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_between_groups(classes: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
     """``a, b, likely`` for members of different groups that share a bucket."""
-    members = (classes.join(groups.toDF("doc", "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-               .select("doc", "group", F.explode("bands").alias("bucket")))
+    members = (shared.select("doc", "bucket").join(groups.toDF("doc", "group"), "doc", "left")
+               .withColumn("group", F.coalesce("group", "doc")))
     several = stored(members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count(F.lit(1)).alias("n"))
                      .where("x < y").select("bucket", "n"), "near-buckets")
     held = members.join(several, "bucket").join(classes.select("doc", "n_shingles", "sketch"), "doc")
@@ -206,8 +211,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .agg(F.min("doc_id").cast("long").alias("doc"), F.first("n_shingles").alias("n_shingles"),
                           F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-classes")
     nothing = classes.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
-    links, groups = _linked(docs, _pairs_with_first(classes), nothing, nothing)
-    links, groups = _linked(docs, _pairs_between_groups(classes, groups), links, groups)
+    shared = _shared_buckets(classes)
+    links, groups = _linked(docs, _pairs_with_first(classes, shared), nothing, nothing)
+    links, groups = _linked(docs, _pairs_between_groups(classes, shared, groups), links, groups)
     component = F.coalesce("component", "doc", "doc_id")
     return (signed.join(classes.select("same", "doc"), "same", "left")
             .join(groups.toDF("doc", "component"), "doc", "left")
