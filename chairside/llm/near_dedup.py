@@ -40,12 +40,13 @@ BINS, BATCH, MISS = 512, 64, 1e-5
 ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
 #: Members of a bucket that are compared with as many others at once.
 BLOCK = 256
-#: Parts in which a group's pairs are ranked.
-PARTS = 64
+#: Parts in which a group's pairs are ranked, and how many times more of them each turn checks.
+PARTS, MORE = 64, 256
+#: Links that one task merges into groups at a time.
+MERGED = 1_000_000
 
 _SIZE = BANDS * ROWS
-_FACTORS = np.random.default_rng(7).integers(0, 2**64, (2, _SIZE), np.uint64) | np.uint64(1)
-
+_FACTORS = np.random.default_rng(7).integers(0, 2**32, (2, _SIZE), np.uint32) | np.uint32(1)
 
 _WIDTH = NormalDist().inv_cdf(1 - MISS)
 
@@ -57,10 +58,11 @@ def runs_of(text: bytes | None) -> np.ndarray:
 
 def signature(runs: np.ndarray) -> np.ndarray:
     """For each of the signature's hash functions, the smallest value of any run."""
-    low = np.full(_SIZE, 2**64 - 1, np.uint64)
-    for i in range(0, len(runs), 4096):
-        low = np.minimum(low, ((runs[i:i + 4096, None] >> np.uint64(32)) * _FACTORS[0] + _FACTORS[1]).min(axis=0))
-    return low >> np.uint64(32)
+    low = np.full(_SIZE, 2**32 - 1, np.uint32)
+    values = (runs >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(values), 512):  # few enough at once for a processor's cache
+        low = np.minimum(low, (values[i:i + 512, None] * _FACTORS[0] + _FACTORS[1]).min(axis=0))
+    return low.astype(np.uint64)
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
@@ -170,15 +172,55 @@ def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .select("a", "b", "one", "other").mapInArrow(check, "a long, b long"))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``links`` with those among ``pairs`` that join ``groups``, and the new groups.
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of the links ``a, b``, and the smallest node that each is connected with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(a):
+        a, b = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        a, b = a[a < b], b[a < b]
+        np.minimum.at(root, b, a)
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """``node, component`` of links ``a, b``.
+
+    Each task first merges the links it reads, a bounded number at a time, so that only
+    groups spread over several such portions take part in the search between tasks.
+    """
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= MERGED:
+                yield merged_links(held)
+                held, rows = [], 0
+        if rows:
+            yield merged_links(held)
+
+    def merged_links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = stars(*(np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in (0, 1)))
+        return pa.RecordBatch.from_arrays([pa.array(ends) for ends in found], names=["a", "b"])
+
+    links = stored(links, "near-links")
+    portions = links.coalesce(links.count() // MERGED + 1)
+    return stored(connected_components(stored(portions.mapInArrow(merge, "a long, b long"), "near-stars")), "near-groups")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``groups`` after joining those that similar ``pairs`` link.
 
-    Each turn checks the most promising pairs of each group with others, 16 times as
+    Each turn checks the most promising pairs of each group with others, ``MORE`` times as
     many as in the turn before, until no unchecked pair joins two groups. A group's pairs
     are ranked in several parts, so that none is too large for one task.
     """
     pairs = stored(pairs, "near-pairs")
-    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-involved")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     best = Window.partitionBy("of_a", F.pmod(F.xxhash64("a"), F.lit(PARTS))).orderBy(F.desc("likely"), "b", "a")
     runs, tries = None, 1
     while True:
@@ -187,14 +229,13 @@ def _linked(docs: DataFrame, pairs: DataFrame, links: DataFrame, groups: DataFra
             pairs = pairs.join(own, end, "left").withColumn(f"of_{end}", F.coalesce("group", end)).drop("group")
         pairs = stored(pairs.where("of_a <> of_b").withColumn("rank", F.row_number().over(best)), "near-pairs")
         if pairs.isEmpty():
-            return links, groups
+            return groups
         if runs is None:
-            runs = stored(map_texts(docs.join(involved, "doc_id", "left_semi"), "runs binary",
+            runs = stored(map_texts(docs.join(stored(involved, "near-involved"), "doc_id", "left_semi"), "runs binary",
                                     lambda text: (runs_of(text).tobytes(),)), "word-runs")
-        links = stored(links.unionByName(_confirmed(pairs.where(F.col("rank") <= tries), runs)), "near-links")
+        groups = _groups(groups.toDF("a", "b").unionByName(_confirmed(pairs.where(F.col("rank") <= tries), runs)))
         pairs = pairs.where(F.col("rank") > tries).select("a", "b", "likely")
-        groups = stored(connected_components(links), "near-groups")
-        tries *= 16
+        tries *= MORE
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,10 +251,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(signed.where("n_shingles > 0").groupBy("same")
                      .agg(F.min("doc_id").cast("long").alias("doc"), F.first("n_shingles").alias("n_shingles"),
                           F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "near-classes")
-    nothing = classes.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("false")
+    alone = classes.select(F.col("doc").alias("node"), F.col("doc").alias("component")).where("false")
     shared = _shared_buckets(classes)
-    links, groups = _linked(docs, _pairs_with_first(classes, shared), nothing, nothing)
-    links, groups = _linked(docs, _pairs_between_groups(classes, shared, groups), links, groups)
+    groups = _linked(docs, _pairs_with_first(classes, shared), alone)
+    groups = _linked(docs, _pairs_between_groups(classes, shared, groups), groups)
     component = F.coalesce("component", "doc", "doc_id")
     return (signed.join(classes.select("same", "doc"), "same", "left")
             .join(groups.toDF("doc", "component"), "doc", "left")

@@ -57,6 +57,19 @@ def test_copies_chains_and_odd_rows(spark):
     assert groups[100] == groups[91] == 91 and groups[7] == 6 and groups[501] == 500 and groups[429] == 400
 
 
+def test_groups_merged_in_small_portions(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MERGED", 7)
+    rng = random.Random(4)
+    links = [(k + 1, k) for k in range(40)] + [(900, k) for k in range(100, 130)] + [
+        (rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(35)] + [(950, 950)]
+    component = {node: node for link in links for node in link}
+    for _ in component:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    found = near_dedup._groups(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(component.items())
+
+
 def test_empty_table(spark):
     compared(spark, [])
 
