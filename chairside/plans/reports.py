@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.operators import audit, billing, cascade, cleaning, clinical, identity, integrity, revenue
+from chairside.operators import audit, billing, cascade, cleaning, clinical, identity, integrity, payments, revenue
 from chairside.sources.tables import load_tables
 
 
@@ -228,3 +228,16 @@ def cleaned_revenue_by_patient(spark: SparkSession, path: str) -> DataFrame:
 # Identity resolution.
 def patient_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
     return identity.patient_identity_clusters(_db(spark, path))
+
+
+# Receivables.
+def _payments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path.rstrip('/')}/payments.parquet")
+
+
+def unpaid_patient_balance(spark: SparkSession, path: str) -> DataFrame:
+    return payments.unpaid_patient_balance(_db(spark, path), _payments(spark, path))
+
+
+def insurer_collection_rates(spark: SparkSession, path: str) -> DataFrame:
+    return payments.insurer_collection_rates(_db(spark, path), _payments(spark, path))

@@ -63,7 +63,7 @@ def _sort_key(row):
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "payments"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}.parquet')")
     return con
 
