@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.operators import audit, cascade, cleaning, integrity
+from chairside.operators import audit, cascade, cleaning, integrity, merging
 from chairside.sources import sinks
 from chairside.sources.csv import load_csv, parse_failures, typed
 from chairside.sources.schema import TABLES, references_from, table
@@ -118,6 +118,21 @@ def clean_clinic_data(spark: SparkSession, path: str) -> DataFrame:
     return publish_cleaned_tables(load_tables(spark, path), fresh_path(spark, "cleaned"))
 
 
+# Merging patients -----------------------------------------------------------------------------
+
+def publish_merged_patients(db: ClinicTables, out: str) -> DataFrame:
+    """Merge repeated registrations; write the three changed tables and the change list, which is returned."""
+    spark = db.patient_info.sparkSession
+    sinks.write_table(merging.merge_changes(db), out, CHANGES)
+    changes = spark.read.parquet(f"{out}/{CHANGES}.parquet")
+    sinks.write_tables(merging.merge_patients(db, changes), out, merging.MERGED)
+    return changes
+
+
+def merge_duplicate_patients(spark: SparkSession, path: str) -> DataFrame:
+    return publish_merged_patients(load_tables(spark, path), fresh_path(spark, "merged"))
+
+
 # Retention purge ----------------------------------------------------------------------------
 
 PURGE_CUTOFF = dt.date(2020, 1, 1)
