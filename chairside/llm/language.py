@@ -22,7 +22,7 @@ from chairside.sources.workspace import stored
 
 #: Bytes of an n-gram, in UTF-8.
 LENGTH = 5
-#: At most about so many labelled documents are learned from, dealt out by the hash of their ids.
+#: At most about so many documents of each language are learned from, dealt out by the hash of their ids.
 SAMPLE = 10_000
 #: An n-gram is usual in a language if so large a share of its texts have it ...
 USUAL = 0.01
@@ -105,13 +105,16 @@ def _text_counts(docs: DataFrame) -> DataFrame:
 def learn_languages(docs: DataFrame, usable: Column | None = None, sample: int = SAMPLE) -> LanguageFilters:
     """Filters of all values of ``lang`` among the documents that ``usable`` allows.
 
-    Null values of ``lang`` and texts without letters teach nothing. A filter holds at
-    most the mean text's number of n-grams over ``USUAL``, however many texts there are.
+    Null values of ``lang`` and texts without letters teach nothing. About ``sample``
+    texts of each language are read, or all if it has fewer, so that rare languages get
+    filters in large corpora too. A filter holds at most the mean text's number of
+    n-grams over ``USUAL``, however many texts there are.
     """
     usable = F.col("lang").isNotNull() & (F.lit(True) if usable is None else usable)
-    labelled = docs.select("doc_id", "lang", "text").where(usable)
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    labelled = docs.select("doc_id", "lang", "text").where(usable & F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    chosen = (labelled.join(F.broadcast(sizes), "lang")  # a row for each language
+              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("size") < sample * 1_000_000))
     counts = stored(_text_counts(chosen), "ngram-counts")
     texts = counts.where("gram is null").select("lang", F.col("n").alias("texts"))
     shares = (counts.where("gram is not null").join(F.broadcast(texts), "lang")  # a row for each language

@@ -83,3 +83,14 @@ def test_toxic_and_foreign_texts(spark):
     assert all(found[i] == ("lo" if i % 2 else "zu") for i, *_ in rows) and found[1] == found[2] == found[3] == "und"
     empty = named.where("false")
     assert language.identify_languages(named, language.learn_languages(empty)).count() == len(rows) + len(ODD)
+
+
+def test_rare_languages_are_learned_in_large_corpora(spark):
+    # Three invented languages, one of them with three texts among hundreds, and one label with mostly empty texts.
+    text = lambda start, i: " ".join(f"{start}{(i * k) % 97}em" for k in range(40))
+    rows = [(i, text("lor" if i % 2 else "zuk", i), "lo" if i % 2 else "zu") for i in range(600)]
+    rows += [(1000 + i, text("bhy", i + 1), "by") for i in range(3)]
+    rows += [(2000 + i, text("wix", i + 1) if i < 3 else "12 ...", "wi") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, language.learn_languages(docs, sample=20)).where("lang_pred <> 'und'").collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, own, lang in rows if own != "12 ..."}
