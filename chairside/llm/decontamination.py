@@ -5,7 +5,8 @@ and stored in the cluster's shared folder: any number of benchmarks can be searc
 it. A search takes the benchmark in blocks of bounded size. In each shard, a phrase is
 looked up from its rarest term: that term's positions, moved back by its offset in the
 phrase, are intersected with the next rarest term's, until none or the phrase is left.
-Phrases with a term that the shard lacks cost one lookup.
+Phrases with a term that the shard lacks cost one lookup. Reworded copies are found from
+the item's rarest terms too: wherever most of its terms stand together, one of these does.
 """
 
 from __future__ import annotations
@@ -29,9 +30,7 @@ PHRASE = 13
 SHARD_WORDS = 500_000
 #: Characters of a benchmark that are searched for at once.
 BLOCK_CHARS = 8_000_000
-#: Proximity matches have so many of the item's rarest terms within the item's length ...
-NEAR_TERMS = 5
-#: ... in a shard with so large a share of the item's terms.
+#: Words of a proximity match have so large a share of the item's terms within the item's length before and after.
 NEAR_SHARE = 0.8
 
 
@@ -98,22 +97,56 @@ class Postings:
                 break
         return found
 
-    def together(self, starts: np.ndarray, ends: np.ndarray, span: int) -> np.ndarray:
-        """Positions of the first of some terms with all others within ``span`` words."""
-        found = self.positions[starts[0]:ends[0]].astype(np.int64)
-        for a, b in zip(starts[1:], ends[1:]):
-            found = found[_within(self.positions[a:b].astype(np.int64), found, span)]
-        return found
-
 
 def _within(values: np.ndarray, wanted: np.ndarray, span: int) -> np.ndarray:
     """Which of ``wanted`` have one of the sorted ``values`` within ``span``."""
-    at = np.searchsorted(values, wanted - span)
-    return (at < len(values)) & (values[np.minimum(at, len(values) - 1)] <= wanted + span)
-
-
-def _matches(postings: Postings, items: list[tuple[str, np.ndarray]]) -> Iterator[tuple[str, int, int, bool]]:
-    """``(item, start, end, exact)`` of each item's matches in the shard, overlapping phrases joined."""
+    return _between(values, wanted - span, wanted + span)
+
+
+def _between(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which of the ranges from ``low`` to ``high``, both inclusive, have one of the sorted ``values``."""
+    at = np.searchsorted(values, low)
+    return (at < len(values)) & (values[np.minimum(at, len(values) - 1)] <= high) if len(values) else np.zeros(len(low), bool)
+
+
+def _crowded(at: np.ndarray, terms: list[np.ndarray], lacking: int, span: int, bounds: np.ndarray) -> np.ndarray:
+    """Those of ``at`` with all but ``lacking`` of the ``terms`` within ``span`` words in their document."""
+    own = np.searchsorted(bounds, at, "right")
+    low, high = np.maximum(at - span, bounds[own - 1]), np.minimum(at + span, bounds[own] - 1)
+    missed = np.zeros(len(at), np.int64)
+    for positions in terms:
+        missed += ~_between(positions, low, high)
+        left = missed <= lacking
+        if not left.all():
+            at, low, high, missed = at[left], low[left], high[left], missed[left]
+        if not len(at):
+            break
+    return at
+
+
+def _near(terms: list[np.ndarray], size: int, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of the proximity matches of an item of ``size`` words, given its terms' positions."""
+    terms = sorted(terms, key=len)
+    lacking = len(terms) - int(np.ceil(NEAR_SHARE * len(terms)))
+    if not len(terms[lacking]):
+        return
+    # Of so many terms, one at least is in each match.
+    seeds = _crowded(np.unique(np.concatenate(terms[:lacking + 1])), terms, lacking, 2 * size, bounds)
+    if len(seeds):
+        places = np.unique(np.concatenate([positions[_within(seeds, positions, size)] for positions in terms]))
+        places = _crowded(places, terms, lacking, size, bounds)
+        own = np.searchsorted(bounds, places, "right")
+        for run in np.split(places, np.flatnonzero((np.diff(places) > size) | (np.diff(own) > 0)) + 1):
+            if len(run):
+                yield int(run[0]), int(run[-1]) + 1
+
+
+def _matches(postings: Postings, items: list[tuple[str, np.ndarray]],
+             bounds: np.ndarray) -> Iterator[tuple[str, int, int, bool]]:
+    """``(item, start, end, exact)`` of each item's matches in the shard, overlapping phrases joined.
+
+    ``bounds`` has where each document starts, and a last one behind all words.
+    """
     sizes = [len(words) for _, words in items]
     all_starts, all_ends = postings.find(np.concatenate([words for _, words in items]))
     first = 0
@@ -126,16 +159,19 @@ def _matches(postings: Postings, items: list[tuple[str, np.ndarray]]) -> Iterato
         for i in np.flatnonzero(missing[length:] == missing[:-length]):
             found.append(postings.phrase(starts[i:i + length], ends[i:i + length]))
         places = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        if len(places):
-            cuts = np.flatnonzero(np.diff(places) > length) + 1
-            for run in np.split(places, cuts):
-                yield item, int(run[0]), int(run[-1]) + length, True
-        elif present.mean() >= NEAR_SHARE:
-            _, one = np.unique(words, return_index=True)
-            one = one[present[one]]
-            rare = one[np.argsort((ends - starts)[one], kind="stable")][:NEAR_TERMS]
-            for at in postings.together(starts[rare], ends[rare], size):
-                yield item, int(at), int(at) + 1, False
+        runs = np.split(places, np.flatnonzero(np.diff(places) > length) + 1) if len(places) else []
+        for run in runs:
+            yield item, int(run[0]), int(run[-1]) + length, True
+        _, one = np.unique(words, return_index=True)
+        if present[one].mean() < NEAR_SHARE:
+            continue
+        terms = [postings.positions[a:b].astype(np.int64) for a, b in zip(starts[one], ends[one])]
+        if runs:  # words of exact matches don't match again
+            begin, end = (np.array([run[i] for run in runs]) for i in (0, -1))
+            behind = np.append(end + length, 0)  # the last is for words before all matches
+            terms = [x[x >= behind[np.searchsorted(begin, x, "right") - 1]] for x in terms]
+        for start, end in _near(terms, size, bounds):
+            yield item, start, end, False
 
 
 def search_index(index: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
@@ -143,7 +179,8 @@ def search_index(index: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
 
     ``items`` are names and texts of one block. A match has ``item``, its first word
     ``start`` and ``end`` (exclusive), and ``exact``: whether phrases of the item stand
-    there, or only its rarest terms close together, of which ``start`` has the rarest.
+    there, or only most of its terms close together. Words of an item's exact matches
+    don't count for its other matches.
     """
     wanted = [(name, words) for name, text in items if len(words := word_hashes(plain_words(text.encode())))]
     id_type = index.schema["docs"].dataType.elementType["doc_id"].dataType.simpleString()
@@ -160,7 +197,8 @@ def search_index(index: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
                                     np.frombuffer(row["ends"], np.uint32).astype(np.int64),
                                     np.frombuffer(row["positions"], np.uint32))
                 matches: list[list[dict]] = [[] for _ in own]
-                for item, a, b, exact in _matches(postings, wanted) if wanted and len(postings.terms) else ():
+                bounds = np.append(starts, own[-1]["start"] + own[-1]["n_words"] + 1)
+                for item, a, b, exact in _matches(postings, wanted, bounds) if wanted and len(postings.terms) else ():
                     i = int(np.searchsorted(starts, a, "right")) - 1
                     a, b = a - own[i]["start"], b - own[i]["start"]
                     matches[i].append({"item": item, "start": a, "end": b, "exact": exact})
@@ -195,18 +233,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``n_hit`` counts the words inside matches, ``n_items`` the items, whose sorted names
     are hashed in ``items_sha256``. From a twentieth of hit words, a document counts as
-    ``contaminated``.
+    ``contaminated``. Proximity matches change none of these; ``near`` has them, sorted.
     """
     exact = F.array_sort(F.transform(F.filter("matches", lambda m: m.exact), lambda m: F.struct(m.start, m.end)))
     covered = F.aggregate(
         "ranges", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
         lambda done, r: F.struct((done.n + F.greatest(r.end - F.greatest(r.start, done.upto), F.lit(0))).alias("n"),
                                  F.greatest(r.end, done.upto).alias("upto")), lambda done: done.n)
+    near = F.array_sort(F.array_distinct(F.transform(F.filter("matches", lambda m: ~m.exact),
+                                                     lambda m: F.struct(m["item"].alias("item"), m.start.alias("start"), m.end.alias("end")))))
     names = F.array_sort(F.array_distinct(F.transform(F.filter("matches", lambda m: m.exact), lambda m: m["item"])))
     return (find_benchmark(docs, benchmark).withColumn("ranges", exact).withColumn("names", names)
             .select("doc_id", "n_words", covered.alias("n_hit"), F.size("names").cast("long").alias("n_items"),
-                    F.sha2(F.array_join("names", ","), 256).alias("items_sha256"))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
+                    F.sha2(F.array_join("names", ","), 256).alias("items_sha256"), near.alias("near"))
+            .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+            .select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "near"))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -8,17 +8,24 @@ from chairside.llm import decontamination
 
 def brute_force(text, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-    own, hit, names = words(text), set(), set()
+    own, hit, names, near = words(text), set(), set(), set()
     for name, item in items:
         item = words(item)
         n = min(13, len(item))
+        exact, terms = set(), set(item)
         phrases = {tuple(item[i:i + n]) for i in range(len(item) - n + 1)} if n else set()
         for i in range(len(own) - n + 1):
             if tuple(own[i:i + n]) in phrases:
-                hit.update(range(i, i + n))
+                exact.update(range(i, i + n))
                 names.add("" if name is None else str(name))
+        hit |= exact
+        free = [w if w in terms and i not in exact else None for i, w in enumerate(own)]
+        places = [i for i, w in enumerate(free) if w and 5 * len({*free[max(0, i - len(item)):i + len(item) + 1]} - {None}) >= 4 * len(terms)]
+        starts = [i for k, i in enumerate(places) if not k or i - places[k - 1] > len(item)]
+        ends = [i + 1 for k, i in enumerate(places) if k + 1 == len(places) or places[k + 1] - i > len(item)]
+        near.update(("" if name is None else str(name), a, b) for a, b in zip(starts, ends))
     return (len(own), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(),
-            bool(hit) and 20 * len(hit) >= len(own))
+            bool(hit) and 20 * len(hit) >= len(own), sorted(near))
 
 
 def compared(spark, docs, items):
@@ -52,6 +59,16 @@ def test_terms_close_together_are_reported_apart(spark):
     assert [m.exact for m in found.matches] == [False]
 
 
+def test_exact_copies_hide_no_reworded_ones(spark):
+    item = [f"w{i}" for i in range(40)]
+    reworded = ["new" if i % 6 == 0 else w for i, w in enumerate(item)]
+    other = ["new" if i % 6 == 3 else w for i, w in enumerate(item)]
+    docs = [(1, item), (2, reworded), (3, other), (4, item + ["x"] * 50 + reworded), (5, item[:20:2]), (6, item[20::2]),
+            (7, item[1:20:2]), (8, item[21::2])]
+    got = compared(spark, [(i, " ".join(words), "", 0) for i, words in docs], [(1, " ".join(item))])
+    assert {i for i, r in got.items() if r.near} == {2, 3, 4} and {i for i, r in got.items() if r.n_hit} == {1, 4}
+
+
 def test_given_documents(spark, sf001):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     items = [tuple(r) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect()]
