@@ -264,12 +264,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` less all but one of each group: the one with the smallest ``doc_id``.
 
-    Of several rows with that id, the one whose text has the smallest hash stays.
+    Different texts under one ``doc_id`` are judged one by one, and so are texts without
+    an id, which stay if no document with an id is in their group. Rows with the same
+    ``doc_id`` and text count as one.
     """
-    kept = stored(near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct(), "near-kept")
-    rows = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return (docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").withColumn("_row", F.row_number().over(rows))
-            .where("_row = 1").drop("_row"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
+    kept = stored(rows.select("_row", "doc_id").distinct().join(groups.distinct(), "_row")
+                  .groupBy("component_id").agg(first.alias("first")).select("first._row"), "near-kept")
+    copies = Window.partitionBy("_row").orderBy("doc_id")
+    return (rows.join(kept, "_row", "left_semi").withColumn("_copy", F.row_number().over(copies))
+            .where("_copy = 1").drop("_row", "_copy"))
 
 
 def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -70,6 +70,18 @@ def test_groups_merged_in_small_portions(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(component.items())
 
 
+def test_unique_texts_stay_whatever_their_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, text("a")), (2, text("a") + " end"), (2, text("b")), (2, text("c")), (2, text("c")), (None, text("d")),
+            (None, text("e")), (None, text("a")), (3, text("e")), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    found = near_dedup.without_near_duplicates(docs)
+    kept = [(1, text("a")), (2, text("b")), (2, text("c")), (None, text("d")), (3, text("e")), (4, None), (5, "")]
+    assert found.columns == docs.columns
+    assert sorted(map(repr, found.select("doc_id", "text").toLocalIterator())) == sorted(
+        map(repr, spark.createDataFrame(kept, "doc_id long, text string").toLocalIterator()))
+
+
 def test_empty_table(spark):
     compared(spark, [])
 
