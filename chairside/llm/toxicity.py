@@ -35,7 +35,7 @@ WORDS = 5_000
 SIGNIFICANT = 40.0
 #: Smaller weights say more about a text's language or subject than about its toxicity.
 LEAST_WEIGHT = 1.5
-#: Lengths of the beginnings, in UTF-8 bytes.
+#: Lengths of the beginnings, in UTF-8 bytes; shorter words count whole.
 BEGINNINGS = range(4, 9)
 #: Words that the prior counts for.
 PRIOR = 20_000.0
@@ -144,8 +144,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
             .withColumn("word", F.explode(F.array_distinct(beginnings)))
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"),
-                                 F.max(F.octet_length("word")).alias("size"))
-            .where(F.col("size") >= BEGINNINGS[0]))
+                                 F.max(F.octet_length("word")).alias("size")))
 
 
 def _corpus_counts(docs: DataFrame, words: frozenset[bytes]) -> dict[bytes | None, int]:
@@ -176,7 +175,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by ``sample``
     counts = stored(_word_counts(labelled), "word-counts")
-    n1, n0 = counts.where(F.col("size") == BEGINNINGS[0]).agg(F.sum("toxic"), F.sum("other")).first()
+    n1, n0 = counts.where(F.col("size") <= BEGINNINGS[0]).agg(F.sum("toxic"), F.sum("other")).first()
     if not n1 or not n0:
         return ToxicityModel({})
     common = (F.col("toxic") + F.col("other")) / (n1 + n0)
@@ -192,7 +191,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
         odds = log((y1 + prior) / (n1 + PRIOR - y1 - prior)) - log((y0 + prior) / (n0 + PRIOR - y0 - prior))
         if odds > LEAST_WEIGHT:
             weights[word] = odds
-            if len(word) == BEGINNINGS[0]:  # longer ones are counted in it
+            if len(word) <= BEGINNINGS[0]:  # longer ones are counted in it
                 rest1, rest0 = rest1 - y1, rest0 - y0
     rest = min(-1e-4, log((rest1 + 1) / (n1 + 1)) - log((rest0 + 1) / (n0 + 1)))
     return _calibrated(ToxicityModel(weights, rest), labelled)

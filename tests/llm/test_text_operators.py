@@ -85,6 +85,16 @@ def test_toxic_and_foreign_texts(spark):
     assert language.identify_languages(named, language.learn_languages(empty)).count() == len(rows) + len(ODD)
 
 
+def test_short_words_can_be_toxic(spark):
+    # Invented insult "gwo" among invented words.
+    rows = [(i, " ".join(f"lor{(i * k) % 97}em" for k in range(40)) + (f" x{i} gwo y{i} gwo" if i % 3 == 0 else f" x{i} y{i}"), "s")
+            for i in range(300)]
+    docs = frame(spark, rows + [(1000, "ordinary " * 100_000, "s")])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, *_ in rows], "doc_id long, toxic int")
+    kept = toxicity.without_toxic(docs, labels).select("doc_id").toLocalIterator()
+    assert {r.doc_id for r in kept} == {i for i, *_ in rows if i % 3} | {1000}
+
+
 def test_rare_languages_are_learned_in_large_corpora(spark):
     # Three invented languages, one of them with three texts among hundreds, and one label with mostly empty texts.
     text = lambda start, i: " ".join(f"{start}{(i * k) % 97}em" for k in range(40))
