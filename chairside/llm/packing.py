@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -57,13 +60,34 @@ class WordTokens:
             self.forget()
         before, known = len(self.known), self.known
         words = [[known.setdefault(word, len(known)) for word in (text or b"").split()] for text in texts]
-        new = [word.decode("utf-8", "replace") for word in list(known)[before:]]
+        new = [word.decode("utf-8", "replace") for word in islice(known, before, None)]
         if new:
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, *(np.array(ids, np.uint32) for ids in found)])
+            found = self._of_words(new)
+            self.ids = np.concatenate([self.ids, *found])
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found]))
         return [self._joined(np.array(own, np.int64)) for own in words]
 
+    def _of_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word. Letters with closing marks are tokenized many at a time, which is faster."""
+        cores = [word.rstrip(".,;:!?") for word in words]
+        plain = [i for i, core in enumerate(cores) if core.isalpha()]
+        found: list = [None] * len(words)
+        for at in range(0, len(plain), 5000):
+            parts = [plain[i:i + 100] for i in range(at, min(at + 5000, len(plain)), 100)]
+            for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(["\n".join(words[i] for i in part) for part in parts], add_special_tokens=False)):
+                ids = np.array(encoding.ids, np.uint32)
+                closed = np.flatnonzero(self.closes[ids])
+                last = np.cumsum([1 + (words[i] != cores[i]) for i in part])  # letters close once, and marks after them once
+                if len(closed) == last[-1]:
+                    for i, own in zip(part, np.split(ids, closed[last - 1][:-1] + 1)):
+                        found[i] = own
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for at in range(0, len(rest), 5000):
+            part = rest[at:at + 5000]
+            for i, encoding in zip(part, self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)):
+                found[i] = np.array(encoding.ids, np.uint32)
+        return found
+
     def _joined(self, words: np.ndarray) -> np.ndarray:
         starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
         shift = starts - np.cumsum(sizes) + sizes

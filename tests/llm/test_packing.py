@@ -84,6 +84,13 @@ def test_odd_rows(spark, tokenizer):
     compared(spark, rows, tokenizer, 64)
 
 
+def test_words_tokenized_together_are_told_apart(tokenizer):
+    words = ["Is", "it?!", "isn't", "İİ", "e\u0301a.", "ß;", "naïve...", "x1", "日本", "ﬁn", "ǅ,", "'s", "a.b", "...", "ªº", "Σ"] * 30
+    encode = Tokenizer.from_file(tokenizer).encode
+    ids = packing.WordTokens(tokenizer)([w.encode() for w in words] + [" ".join(words).encode()])
+    assert [own.tolist() for own in ids] == [encode(w, add_special_tokens=False).ids for w in [*words, " ".join(words)]]
+
+
 def test_given_documents_fill_their_sequences(spark, sf001, tokenizer):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     n, tokens = compared(spark, rows, tokenizer, 4096)
