@@ -10,7 +10,8 @@ Survivors are checked on full sets.
 Large groups never turn into all their pairs. First each class meets only a few members
 of its buckets, and groups join like trees: each takes its most promising links to other
 groups, tries more if they fail, and stops when none is left. Then the few buckets that
-still hold several groups are compared in full, block against block.
+still hold several groups are compared in full, block against block, and only what joins
+two groups leaves the comparison.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ BANDS, ROWS = 32, 4
 BINS, BATCH, MISS = 512, 64, 1e-5
 #: Orders of the ids by which a bucket's first members are chosen for all others to meet.
 ORDERS = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51)
-#: Members of a bucket that are compared with as many others at once.
-BLOCK = 256
+#: Members of a bucket that are compared with as many others at once, and about how many word runs these have at most.
+BLOCK, BLOCK_RUNS = 256, 1_000_000
 #: Parts in which a group's pairs are ranked, and how many times more of them each turn checks.
 PARTS, MORE = 64, 256
 #: Links that one task merges into groups at a time.
@@ -130,31 +131,72 @@ def _pairs_with_first(classes: DataFrame, shared: DataFrame) -> DataFrame:
             .mapInArrow(compare, "a long, b long, likely double"))
 
 
-def _pairs_between_groups(classes: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a, b, likely`` for members of different groups that share a bucket."""
+def _links_between_groups(docs: DataFrame, classes: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b``: groups with similar members that share a bucket.
+
+    Members of a bucket are compared in blocks, with their full sets at hand. A pair of
+    blocks returns fewer links than it has groups, however many pairs are similar.
+    """
     members = (shared.select("doc", "bucket").join(groups.toDF("doc", "group"), "doc", "left")
-               .withColumn("group", F.coalesce("group", "doc")))
-    several = stored(members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count(F.lit(1)).alias("n"))
-                     .where("x < y").select("bucket", "n"), "near-buckets")
-    held = members.join(several, "bucket").join(classes.select("doc", "n_shingles", "sketch"), "doc")
-    part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BLOCK))
-    blocks = stored(held.withColumn("part", part).groupBy("bucket", "part")
-                    .agg(F.collect_list(F.struct("doc", "group", "n_shingles", "sketch")).alias("members")), "near-blocks")
+               .withColumn("group", F.coalesce("group", "doc")).join(classes.select("doc", "n_shingles"), "doc"))
+    alike = [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc").cast("decimal(20,0)")).alias("sum"), F.min("doc").alias("least")]
+    parts = F.ceil(F.greatest(F.first("n") / BLOCK, F.first("runs") / BLOCK_RUNS)).alias("parts")
+    # Buckets with the same members count as one.
+    several = stored(members.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.sum("n_shingles").alias("runs"), *alike)
+                     .where("x < y").groupBy("n", "sum", "least").agg(F.min("bucket").alias("bucket"), parts).select("bucket", "parts"), "near-buckets")
+    held = stored(members.join(several, "bucket").select("bucket", "doc", "group", F.pmod(F.xxhash64("doc"), "parts").alias("part")), "near-members")
+    own = _word_runs(docs, held.select("doc")).toDF("doc", "runs").join(classes.select("doc", "sketch"), "doc")
+    blocks = stored(held.join(own, "doc").groupBy("bucket", "part")
+                    .agg(F.collect_list(F.struct("doc", "group", "sketch", "runs")).alias("members")), "near-blocks")
     both = (blocks.select("bucket", F.col("part").alias("p"), F.col("members").alias("one"))
             .join(blocks.select("bucket", F.col("part").alias("q"), F.col("members").alias("other")), "bucket").where("p <= q"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(batch.column(0), batch.column(1)):
-                (a, g, s, n), (b, h, t, m) = ((x.field("doc").to_numpy(zero_copy_only=False), x.field("group").to_numpy(zero_copy_only=False),
-                                         _sketches(x.field("sketch")), x.field("n_shingles").to_numpy(zero_copy_only=False)) for x in (one.values, other.values))
+                (g, s, a), (h, t, b) = ((x.field("group").to_numpy(), _sketches(x.field("sketch")), [np.frombuffer(r.as_buffer(), np.uint64) for r in x.field("runs")])
+                                        for x in (one.values, other.values))
+                n, m = (np.array([len(own) for own in x]) for x in (a, b))
                 i, j = np.nonzero(g[:, None] != h[None, :])
-                likely = promising(s[i], t[j], n[i], m[j])
-                on = likely > 0
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a[i], b[j])[on]), pa.array(np.minimum(a[i], b[j])[on]),
-                                                  pa.array(likely[on])], names=["a", "b", "likely"])
-
-    return both.select("one", "other").mapInArrow(compare, "a long, b long, likely double").distinct()
+                likely = promising(s[i], t[j], n[i], m[j]) > 0
+                i, j = i[likely], j[likely]
+                common = in_common(a, b)[i, j] if len(i) else np.zeros(0)
+                similar = 100 * common >= SIMILAR * (n[i] + m[j] - common)
+                nodes, root = stars(g[i[similar]], h[j[similar]])
+                joined = nodes != root
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[joined], pa.int64()), pa.array(root[joined], pa.int64())], names=["a", "b"])
+
+    return both.select("one", "other").mapInArrow(compare, "a long, b long").distinct()
+
+
+def in_common(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many values each of the sorted sets ``one`` shares with each of the ``other``."""
+    sides = [np.concatenate(side) for side in (one, other)]
+    known = np.intersect1d(*map(np.unique, sides), True)
+    places = []
+    for side, values in zip((one, other), sides):
+        at = np.minimum(np.searchsorted(known, values), max(0, len(known) - 1))
+        row = np.repeat(np.arange(len(side)), [len(own) for own in side])
+        both = known[at] == values if len(known) else np.zeros(len(values), bool)
+        at, row = at[both], row[both]
+        order = np.argsort(at, kind="stable")
+        places.append((at[order], row[order], len(side)))
+    total = np.zeros((len(one), len(other)))
+    for start in range(0, len(known), 4096):  # a bounded table of zeros and ones at a time
+        tables = []
+        for at, row, size in places:
+            own = slice(*np.searchsorted(at, [start, start + 4096]))
+            table = np.zeros((size, 4096), np.float32)
+            table[row[own], at[own] - start] = 1
+            tables.append(table)
+        total += tables[0] @ tables[1].T
+    return total
+
+
+def _word_runs(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The word runs of the documents that ``chosen`` names."""
+    chosen = stored(chosen.toDF("doc_id").distinct(), "near-involved")
+    return stored(map_texts(docs.join(chosen, "doc_id", "left_semi"), "runs binary", lambda text: (runs_of(text).tobytes(),)), "word-runs")
 
 
 def _confirmed(pairs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -220,7 +262,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
     are ranked in several parts, so that none is too large for one task.
     """
     pairs = stored(pairs, "near-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = pairs.select(F.explode(F.array("a", "b")))
     best = Window.partitionBy("of_a", F.pmod(F.xxhash64("a"), F.lit(PARTS))).orderBy(F.desc("likely"), "b", "a")
     runs, tries = None, 1
     while True:
@@ -231,8 +273,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, groups: DataFrame) -> DataFrame:
         if pairs.isEmpty():
             return groups
         if runs is None:
-            runs = stored(map_texts(docs.join(stored(involved, "near-involved"), "doc_id", "left_semi"), "runs binary",
-                                    lambda text: (runs_of(text).tobytes(),)), "word-runs")
+            runs = _word_runs(docs, involved)
         groups = _groups(groups.toDF("a", "b").unionByName(_confirmed(pairs.where(F.col("rank") <= tries), runs)))
         pairs = pairs.where(F.col("rank") > tries).select("a", "b", "likely")
         tries *= MORE
@@ -254,7 +295,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone = classes.select(F.col("doc").alias("node"), F.col("doc").alias("component")).where("false")
     shared = _shared_buckets(classes)
     groups = _linked(docs, _pairs_with_first(classes, shared), alone)
-    groups = _linked(docs, _pairs_between_groups(classes, shared, groups), groups)
+    groups = _groups(groups.toDF("a", "b").unionByName(_links_between_groups(docs, classes, shared, groups)))
     component = F.coalesce("component", "doc", "doc_id")
     return (signed.join(classes.select("same", "doc"), "same", "left")
             .join(groups.toDF("doc", "component"), "doc", "left")
