@@ -3,8 +3,8 @@
 Every window of twenty words is keyed by the smallest hash of five words in a row within
 it. Equal windows have equal keys, and neighbouring windows mostly share theirs, so they
 travel together as one row. The rows of a key are read in the order of the corpus: a
-window that was seen before is repeated. Rows without an equal key, most of them, cost
-nothing more. Whatever is repeated is judged on the original texts.
+window that was seen before is repeated. Rows without an equal key or a repeat of their
+own, most of them, cost nothing more. Whatever is repeated is judged on the original texts.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from chairside.sources.workspace import stored
 
 #: Words of a window, and words in a row whose hashes make the keys.
 WINDOW, KEY = 20, 5
-#: Bytes kept of a window's hash: only windows of one 64-bit key are compared.
-WIDTH = 6
+#: Bytes of a window's hash; only windows with the same key, another 64 bits, are compared.
+WIDTH = 8
 
 
 def window_keys(words: np.ndarray) -> np.ndarray:
@@ -37,13 +37,13 @@ def window_keys(words: np.ndarray) -> np.ndarray:
 
 
 def _keyed_windows(docs: DataFrame) -> DataFrame:
-    """``key``, ``doc_id``, ``start`` and the hashes of consecutive windows of one key."""
-    schema = StructType.fromDDL(f"key long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, windows binary")
+    """``key``, ``doc_id``, ``start``, hashes of consecutive windows of one key, and whether the document has one ``again``."""
+    schema = StructType.fromDDL(f"key long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, windows binary, again boolean")
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, rows, starts, sizes, hashes = [], [], [], [], []
+            keys, rows, starts, sizes, hashes, agains = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 words = word_hashes(spaced_words(text.as_py()))
                 if len(words) < WINDOW:
@@ -54,12 +54,18 @@ def _keyed_windows(docs: DataFrame) -> DataFrame:
                 starts.append(first)
                 sizes.append(np.diff(np.append(first, len(own))))
                 rows.append(np.full(len(first), row))
-                hashes.append(shingle_hashes(words, WINDOW).view(np.uint8).reshape(-1, 8)[:, :WIDTH].ravel())
+                windows = shingle_hashes(words, WINDOW)
+                order = np.argsort(windows)
+                same = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
+                again = np.zeros(len(windows), bool)
+                again[order[same]] = again[order[same + 1]] = True
+                agains.append(np.logical_or.reduceat(again, first))
+                hashes.append(windows.view(np.uint8))
             if keys:
                 ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes)) * WIDTH]).astype(np.int32)
                 windows = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(hashes))])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(pa.array(np.concatenate(rows))),
-                                                  pa.array(np.concatenate(starts), pa.int32()), windows], schema=fields)
+                                                  pa.array(np.concatenate(starts), pa.int32()), windows, pa.array(np.concatenate(agains))], schema=fields)
 
     return docs.mapInArrow(run, schema)
 
@@ -68,7 +74,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``end``: words of windows that also start earlier in the corpus.
 
     Earlier is a smaller ``doc_id``, or an earlier start in the same document. Passages may
-    overlap. Equal windows at one place in several rows of a ``doc_id`` count as one.
+    overlap. Equal windows at one place in several rows of a ``doc_id`` count as one. Rows
+    without a ``doc_id`` have no place in the corpus: they repeat nothing and keep their words.
     """
     schema = StructType.fromDDL(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, end int")
     fields = to_arrow_schema(schema)
@@ -92,7 +99,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             as_before = np.append(keys[:1] == key if key is not None else np.zeros(min(1, len(keys)), bool), keys[1:] == keys[:-1])
             with_next = np.append(as_before[1:], True)  # the last row's key may go on in the next batch
             found: list[list] = []
-            for row in np.flatnonzero(as_before | with_next).tolist():
+            for row in np.flatnonzero(as_before | with_next | batch.column(4).to_numpy(zero_copy_only=False)).tolist():
                 if not as_before[row]:
                     seen.clear()
                 note(row, batch, found)
@@ -101,7 +108,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
-    return (_keyed_windows(id_and_text(docs)).repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    return (_keyed_windows(id_and_text(docs.where("doc_id is not null"))).repartition("key").sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(run, schema))
 
 

@@ -44,3 +44,15 @@ def test_rows_of_one_id_are_not_repeats_of_each_other(spark):
 def test_given_documents(spark, sf001):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     assert sum(compared(spark, docs).values()) > 0
+
+
+def test_many_documents_that_repeat_only_themselves(spark):
+    docs = [(i, f"a{i} b{i} c{i} d{i} e{i} " * 5) for i in range(40)] + [(99, "k1 k2 k3 k4 k5 x " * 9 + "k1 k2 k3 k4 k5 y " * 3 + "k1 k2 k3 k4 k5 x " * 9)]
+    removed = compared(spark, docs)
+    assert all(removed[i] == 20 for i in range(40)) and removed[99] > 0
+
+
+def test_rows_without_an_id_keep_their_words(spark):
+    text = " ".join(map(str, range(30)))
+    frame = spark.createDataFrame([(None, text), (None, text), (2, text)], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.without_repeats(frame).collect()] == [0, 0, 0]
