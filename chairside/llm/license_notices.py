@@ -16,6 +16,7 @@ from bisect import bisect
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,10 +101,12 @@ def notices_in(text: bytes | None, notices: tuple[Notice, ...] = NOTICES) -> tup
     """The number of words and every notice, with its span in the text's characters."""
     words = plain_words(text)
     joined = (b" " + b" ".join(words) + b" ").decode("utf-8", "replace")
-    found = [(joined.count(" ", 0, start) - 1, joined.count(" ", 0, end), errors, notice)
-             for notice in notices for start, end, errors in places(joined, notice)]
-    if not found:
+    placed = [(*place, notice) for notice in notices for place in places(joined, notice)]
+    if not placed:
         return len(words), []
+    spaces = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == ord(" "))
+    before = lambda column: np.searchsorted(spaces, [place[column] for place in placed]).tolist()
+    found = [(first - 1, last, errors, notice) for first, last, (_, _, errors, notice) in zip(before(0), before(1), placed)]
     spans = [m.span() for m in _WORD.finditer(text.decode("utf-8", "replace"))]
     return len(words), [(notice.label, notice.text, spans[first][0], spans[last - 1][1], first, errors)
                         for first, last, errors, notice in sorted(found, key=lambda x: x[:3])]
