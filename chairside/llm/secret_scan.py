@@ -82,6 +82,10 @@ def _with(way: tuple[frozenset[str], str], char: str) -> tuple[frozenset[str], s
     return (trigrams | {last + char} if len(last) == 2 else trigrams), (last + char)[-2:]
 
 
+#: Matches of a text that are added up together.
+TAKEN = 500
+
+
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """``trigram, doc_id`` for each of ``trigrams`` in each text, in either case."""
     wanted = F.array(*map(F.lit, trigrams)).cast("array<string>")
@@ -110,7 +114,7 @@ def rule_spans(rule: Rule, order: int) -> Column:
                          F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), F.length).alias("size"),
                          long.alias("long"))
     kind = "struct<start:int,order:int,end:int,kind:string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
+    none = F.array().cast(f"array<{kind}>")
 
     def add(done: Column, part: Column) -> Column:
         start = done.at + part.gap
@@ -119,8 +123,17 @@ def rule_spans(rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(part.long, F.concat(done.spans, F.array(span.cast(kind))))
                         .otherwise(done.spans).alias("spans"))
 
-    return F.when(F.rlike("text", pattern), F.aggregate(parts, begin, add, lambda done: done.spans)).otherwise(
-        F.array().cast(f"array<{kind}>"))
+    # Adding a span copies those before it, so matches are taken so many at a time. An array of
+    # one, mapped, computes its element once however often the function names it.
+    def take(done: Column, some: Column) -> Column:
+        begin = F.struct(done.at.alias("at"), none.alias("spans"))
+        return F.transform(F.array(F.aggregate(some, begin, add)), lambda own: F.struct(
+            own.at.alias("at"), F.concat(done.spans, F.array(own.spans)).alias("spans")))[0]
+
+    portions = F.transform(F.array(parts), lambda own: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(own) - 1) / TAKEN).cast("int")), lambda i: F.slice(own, i * TAKEN + 1, F.lit(TAKEN))))[0]
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("spans"))
+    return F.when(F.rlike("text", pattern), F.aggregate(portions, begin, take, lambda done: F.flatten(done.spans))).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -130,7 +143,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     indexed = tuple(rule for rule in rules if frozenset() not in required_trigrams(rule.pattern))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.join(candidates(texts, indexed), "doc_id", "left") if indexed else texts.withColumn("kinds", F.array())
+    held = candidates(texts, indexed).withColumnRenamed("doc_id", "of") if indexed else None
+    found = texts.join(held, F.col("doc_id").eqNullSafe(F.col("of")), "left") if indexed else texts.withColumn("kinds", F.array())
     spans = [F.when(F.array_contains("kinds", rule.kind), rule_spans(rule, i)) if rule in indexed else rule_spans(rule, i)
              for i, rule in enumerate(rules)]
     return found.select("doc_id", F.array_sort(F.flatten(F.array_compact(F.array(*spans)))).alias("secrets"))
