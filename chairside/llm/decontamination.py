@@ -251,9 +251,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` less the contaminated ones."""
-    found = stored(contamination(docs, benchmark).where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` less the contaminated ones, each row judged by its own text whatever its ``doc_id``."""
+    rows = docs.withColumn("_row", F.xxhash64("text"))
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(stored(found.where("contaminated").select(F.col("doc_id").alias("_row")), "contaminated"), "_row", "left_anti").drop("_row")
 
 
 def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:

@@ -75,3 +75,9 @@ def test_given_documents(spark, sf001):
     got = decontamination.benchmark_contamination(spark, sf001).collect()
     assert sorted(tuple(r) for r in got) == sorted((d, *brute_force(t, items)) for d, t in docs)
     assert any(r.contaminated for r in got)
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    docs = spark.createDataFrame([(None, "g h"), (None, "clean text"), (3, "g h"), (3, "clean too")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "g h")], "item_id int, text string")
+    assert sorted(r.text for r in decontamination.without_contaminated(docs, items).collect()) == ["clean text", "clean too"]
