@@ -28,7 +28,7 @@ THRESHOLD = np.uint64(2**61)
 #: So many of the smallest hashes are kept in any case.
 LEAST = 32
 #: Documents whose neighbours are found in one task.
-GROUP = 500
+GROUP = 20_000
 
 
 def _kept(hashes: np.ndarray) -> np.ndarray:
@@ -70,7 +70,7 @@ def with_next(docs: DataFrame, group: int = GROUP) -> DataFrame:
 
     Each partition holds whole groups of neighbouring ids in descending order. A group
     ends with a copy, marked ``peek``, of the document that comes after it; after the
-    smallest id comes the largest. The driver only holds two numbers for each group.
+    smallest id come rows without one, then the largest. The driver only holds two numbers for each group.
     """
     n = docs.count() // group + 1
     bounds = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(n + 1)], 10 * n + 1000)).first()[0] or []
@@ -80,7 +80,7 @@ def with_next(docs: DataFrame, group: int = GROUP) -> DataFrame:
     def dealt(make):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch.column(0).to_numpy(zero_copy_only=False)
+                ids = batch.column(0).fill_null(-2**63).to_numpy(zero_copy_only=False)
                 yield from make(batch, ids, np.searchsorted(bounds, ids, "right"))
         return run
 

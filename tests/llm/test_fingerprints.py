@@ -10,18 +10,19 @@ from chairside.llm.texts import plain_words
 
 def compared(spark, docs):
     got = fp.fingerprint_edits(spark.createDataFrame(docs, "doc_id long, text string, own int, peek int")).collect()
-    texts = [(i, t or "") for i, t, *_ in sorted(docs, key=lambda d: (-d[0], d[1] is not None, (d[1] or "").encode()))]
+    texts = [(i, t or "") for i, t, *_ in sorted(docs, key=lambda d: (d[0] is None, -(d[0] or 0), d[1] is not None, (d[1] or "").encode()))]
     expected = []
     for (i, text), (_, after) in zip(texts, texts[1:] + texts[:1]):
         half = len(text) // 2
         expected.append((i, len(text), hashlib.sha256((text[:len(text) - half] + after[:half]).encode()).hexdigest(), fp.fingerprint(text.encode())))
-    assert sorted(tuple(r)[:4] for r in got) == sorted(expected)
+    key = lambda row: (row[0] is None, row[0] or 0, row[1:4])
+    assert sorted((tuple(r)[:4] for r in got), key=key) == sorted(expected, key=key)
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
 
 
 def test_odd_rows(spark):
     compared(spark, [(i, t, 1, 2) for i, t in enumerate([None, "", "é😀x", "a b c d e f g h", "a b c d e f g h", "." * 9, "w " * 60_000])]
-             + [(3, "again", 1, 2), (-7, "far below", 0, 0)])
+             + [(3, "again", 1, 2), (-7, "far below", 0, 0), (None, "no id", 0, 0), (None, "none either", 0, 0)])
     compared(spark, [(5, "only one", 0, 0)])
     compared(spark, [])
 
