@@ -28,8 +28,8 @@ VOLUME = 1.5
 REPEATS = 2
 #: Documents whose sizes are added up in one task.
 LANE = 20_000
-#: Slots that one task lays out.
-CHUNK = 10_000
+#: Slots that one row stands for at first, and such rows that one task lays out.
+CHUNK, CHUNKS = 10_000, 64
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -105,8 +105,9 @@ def _slots(sources: DataFrame) -> DataFrame:
     turn, at = F.expr("slot div blocks"), F.col("slot") % F.col("blocks")
     block = F.when(at < F.col("whole"), permuted(at, F.col("whole"), F.col("no"), turn)).otherwise(F.col("whole"))
     place = permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.lit("place"))
+    parts = sources.agg(F.sum(F.expr(f"slots div {CHUNK} + 1"))).first()[0] or 1
     return (sources.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {CHUNK}"))))
-            .repartition("no", "chunk")
+            .repartition(-(-parts // CHUNKS), "no", "chunk")
             .withColumn("slot", F.explode(F.sequence(F.col("chunk") * CHUNK, F.least((F.col("chunk") + 1) * CHUNK, "slots") - 1)))
             .select("no", block.alias("block"), turn.alias("turn"), place.alias("place"),
                     F.least(F.lit(BLOCK), F.col("wanted") - turn * F.col("source_size") - at * BLOCK).alias("taken")))
@@ -125,7 +126,8 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = (sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
              .drop("name"))
     words = F.least("words", F.col("taken") - F.col("at"))
-    pieces = (_slots(sources).join(_pieces(sizes), ["no", "block"]).where(F.col("taken") > F.col("at"))
+    # The slots grow with the documents, though their plan looks tiny: they must not be broadcast.
+    pieces = (_slots(sources).hint("merge").join(_pieces(sizes), ["no", "block"]).where(F.col("taken") > F.col("at"))
               .select(F.expr(f"place div {SHARD_BLOCKS}").alias("shard"), (F.col("place") % SHARD_BLOCKS).alias("slot"),
                       "turn", "doc_id", "first_word", words.alias("words")))
     return pieces, sizes.select("doc_id", "source", "hash", "size", "source_size", "target")
@@ -135,20 +137,21 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: each turn's words of a document, with the columns of ``docs``.
 
     A document that a turn takes whole keeps its text; else its words are joined by
-    single spaces. ``n_chars`` is counted anew.
+    single spaces. ``n_chars`` is counted anew. Different texts count apart even without
+    a ``doc_id`` or with the same; rows alike in id, text and source count as one.
     """
-    pieces, sizes = mix_sources(docs)
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text", "source"))
+    pieces, sizes = mix_sources(docs.select(F.col("_row").alias("doc_id"), "text", "source"))
     turns = (pieces.groupBy("doc_id", "turn")
              .agg(F.sum("words").alias("_words"), F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_ranges"))
-             .join(sizes.select("doc_id", F.col("hash").alias("_hash"), F.col("size").alias("_size")), "doc_id"))
-    one = (docs.withColumn("_own", F.xxhash64("text", "source"))
-           .withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("_own")))).where("_row = 1"))
+             .join(sizes.select("doc_id", F.col("size").alias("_size")), "doc_id").withColumnRenamed("doc_id", "_row"))
+    one = docs.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))).where("_copy = 1")
     every = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
     cut = F.transform(F.array(every), lambda own: F.array_join(F.flatten(
         F.transform("_ranges", lambda r: F.slice(own, (r.first_word + 1).cast("int"), r.words.cast("int")))), " "))[0]
     text = F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut)
-    found = one.join(turns, "doc_id").withColumn("text", text)
-    return (found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found).select(*docs.columns)
+    found = one.join(turns, "_row").withColumn("text", text).drop("_row", "_copy")
+    return (found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found).select(*(name for name in docs.columns if name != "_row"))
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:

@@ -104,3 +104,14 @@ def test_rare_languages_are_learned_in_large_corpora(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language.identify_languages(docs, language.learn_languages(docs, sample=20)).where("lang_pred <> 'und'").collect()
     assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, own, lang in rows if own != "12 ..."}
+
+
+def test_a_mix_keeps_texts_with_missing_or_repeated_ids(spark):
+    rows = [(None, f"words of text {i}", "a") for i in range(5)] + [(7, f"other words {i}", "a") for i in range(5)]
+    mix = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.text for r in mix} >= {text for _, text, _ in rows}
+
+
+def test_very_many_notices_in_one_text():
+    n, found = license_notices.notices_in(b"Under the MIT License. " * 40_000)
+    assert n == 160_000 and [f[4] for f in found] == list(range(2, 160_000, 4))
