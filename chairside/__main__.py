@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import argparse
 
-from chairside.plans import billing_runs, publish, reports
+from chairside.plans import billing_runs, clinic_release, publish, reports, research
 from chairside.session import spark_session
-from chairside.streaming import billing_stream
+from chairside.streaming import billing_stream, payment_stream
 
-JOB_MODULES = (reports, publish, billing_runs, billing_stream)
+JOB_MODULES = (reports, research, publish, clinic_release, billing_runs, billing_stream, payment_stream)
 
 
 def find_job(name: str):

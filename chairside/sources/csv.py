@@ -4,7 +4,8 @@ The extracts carry a header row whose names do not always match the declared
 columns (``DOB `` with a trailing space, ``contactno``, ``Cost``...), so columns
 are bound by position: Spark applies the declared schema in order and ignores
 the header names. UTF-8 byte-order marks, CRLF line ends and quoted commas are
-handled by the reader. Empty fields read as NULL; text such as ``N/A`` is kept.
+handled by the reader, and so are doubled quotes. Empty fields read as NULL; text such as
+``N/A`` is kept.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def load_csv(spark: SparkSession, path: str, name: str, raw: bool = False,
               .option("header", True)
               .option("encoding", "UTF-8")
               .option("multiLine", multi_line)
+              .option("quote", '"').option("escape", '"')  # a quote within quotes is doubled
               .option("mode", "PERMISSIVE" if raw else "FAILFAST")
               .option("dateFormat", "yyyy-MM-dd"))
     return reader.csv(path)

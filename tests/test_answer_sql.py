@@ -8,11 +8,11 @@ import duckdb
 import pytest
 
 from chairside.answers import answer_sql
-from chairside.plans import billing_runs, publish, reports
+from chairside.plans import billing_runs, clinic_release, publish, reports, research
 from chairside.sources.schema import TABLE_NAMES
-from chairside.streaming import billing_stream
+from chairside.streaming import billing_stream, payment_stream
 
-JOB_MODULES = (reports, publish, billing_runs, billing_stream)
+JOB_MODULES = (reports, research, publish, clinic_release, billing_runs, billing_stream, payment_stream)
 # Reports whose rows come out in a stated order, and the columns that state it.
 ORDERED = {
     "billed_by_payment_model": ("gross_revenue", "payment_model"),

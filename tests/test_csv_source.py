@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from chairside.plans.extracts import load_extracts
 from chairside.plans.publish import EXTRACTS, publish_csv_extracts
 from chairside.sources.csv import load_csv, parse_failures, typed
 from chairside.sources.schema import table
@@ -75,3 +76,19 @@ def test_extracts_load_as_typed_tables_with_a_quarantine(spark):
     assert sorted(map(tuple, bad)) == [("patient_info", "P002", "dob", "unparseable"),
                                        ("treatment_costs", "TC9", "treatment_cost", "unparseable")]
     assert [r["dob"] for r in read_table(spark, out, "patient_info").collect()] == [day("1990-04-02")]
+
+
+def test_cells_keep_their_text_and_bad_ones_are_set_aside(spark):
+    source = tempfile.mkdtemp(prefix="csv-test-")
+    # Invented rows with doubled quotes, a line break, outer spaces, an empty quoted cell and a bad date.
+    with open(os.path.join(source, "patient_info.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('﻿ID,First,Last,DOB ,G,Town,Phone,Mail\r\n'
+                'P1,"Say ""hi"", you","two\nlines",2001-02-03,F,  Elm ,"",é\\\r\n'
+                'P1,"Say ""hi"", you","two\nlines",2001-02-03,F,  Elm ,"",é\\\r\n'
+                'P2,N/A,,13th May,,,,\r\n')
+    out = fresh_path(spark, "test_extracts")
+    report = {r.column_name: tuple(r)[2:] for r in load_extracts(spark, source, out, ("patient_info",)).collect()}
+    rows = read_table(spark, out, "patient_info").collect()
+    assert [tuple(r) for r in rows] == [("P1", 'Say "hi", you', "two\nlines", day("2001-02-03"), "F", "  Elm ", None, "é\\")] * 2
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/_quarantine.parquet").collect()] == [("patient_info", "P2", "dob", "13th May")]
+    assert report["dob"] == (2, 2, 1, "2001-02-03", "2001-02-03") and report["contact_no"] == (2, 0, 0, None, None)
