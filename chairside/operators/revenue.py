@@ -201,3 +201,23 @@ def doctor_revenue(db: ClinicTables) -> DataFrame:
                            F.col("gross").cast(TOTAL).alias("gross_revenue"))
             .orderBy(F.desc("gross_revenue"), F.asc_nulls_first("doctor_name"),
                      F.asc_nulls_first("department")))
+
+
+def revenue_subtotals(db: ClinicTables) -> DataFrame:
+    """Bills and revenue by month, department and payment model, with all subtotals and the grand total.
+
+    A column that is summed over is NULL and flagged, so bills without a department stay
+    apart. Bills are added up before each join and once more before the subtotals are formed.
+    """
+    amounts = {"gross_revenue": "gross_amount", "insurance_revenue": "insurance_amount", "patient_revenue": "patient_amount"}
+    sums = [F.sum(c).alias(c) for c in ("bills", *amounts)]
+    bills = db.billing_info.groupBy("tid", F.date_format("billing_date", "MM-yyyy").alias("month"), "payment_model").agg(
+        F.count(F.lit(1)).alias("bills"), *(F.sum(c).alias(name) for name, c in amounts.items()))
+    doctors = db.doctor_info.select("docid", "deptid").join(db.dept_info.select("deptid", F.col("name").alias("department")), "deptid")
+    rows = (bills.join(unique_treatments(db.treatment_info, "did"), "tid", "left").groupBy("did", "month", "payment_model").agg(*sums)
+            .join(db.diagnosis_info.select("did", "docid"), "did", "left").groupBy("docid", "month", "payment_model").agg(*sums)
+            .join(doctors.select("docid", "department"), "docid", "left")
+            .groupBy("month", "department", F.lower(F.regexp_replace("payment_model", r"^\s+|\s+$", "")).alias("payment_model")).agg(*sums))
+    flags = {"all_months": "month", "all_departments": "department", "all_models": "payment_model"}
+    return (rows.cube(*flags.values()).agg(*((F.grouping(c) == 1).alias(flag) for flag, c in flags.items()), *sums)
+            .select(*flags.values(), *flags, "bills", *(F.col(c).cast(TOTAL).alias(c) for c in amounts)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.operators import audit, billing, cascade, cleaning, clinical, identity, integrity, payments, revenue
+from chairside.operators import audit, billing, cascade, cleaning, clinical, histories, identity, integrity, payments, revenue
 from chairside.sources.tables import load_tables
 
 
@@ -241,3 +241,16 @@ def unpaid_patient_balance(spark: SparkSession, path: str) -> DataFrame:
 
 def insurer_collection_rates(spark: SparkSession, path: str) -> DataFrame:
     return payments.insurer_collection_rates(_db(spark, path), _payments(spark, path))
+
+
+# Care over time, and revenue with subtotals.
+def untreated_over_time(spark: SparkSession, path: str) -> DataFrame:
+    return histories.untreated_over_time(_db(spark, path))
+
+
+def care_episodes(spark: SparkSession, path: str) -> DataFrame:
+    return histories.care_episodes(_db(spark, path))
+
+
+def revenue_subtotals(spark: SparkSession, path: str) -> DataFrame:
+    return revenue.revenue_subtotals(_db(spark, path))
