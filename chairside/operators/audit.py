@@ -7,7 +7,10 @@ wide joins only see the rows that are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,3 +222,24 @@ def billing_lag_stats(db: ClinicTables) -> DataFrame:
                            F.col("min_lag").cast("int").alias("min_lag_days"),
                            F.col("max_lag").cast("int").alias("max_lag_days"))
             .orderBy(F.desc("bills"), F.asc_nulls_first("payment_model")))
+
+
+def _mentions(text: str, *words: str) -> Column:
+    return reduce(and_, (F.lower(text).contains(word) for word in words))
+
+
+def allergy_conflicts(db: ClinicTables) -> DataFrame:
+    """Penicillins prescribed to patients with a penicillin allergy on record.
+
+    A visit records the allergy in its medical history or in the notes of one of its
+    diagnoses. "No allergy to penicillin" counts as well: staff review each row. Only visits
+    that record one and treatments that prescribe a penicillin are joined.
+    """
+    noted = db.diagnosis_info.where(_mentions("notes", "allerg", "penicillin")).select("cid").distinct().withColumn("noted", F.lit(True))
+    visits = db.consultation_info.where("pid is not null")
+    allergic = (visits.select("cid", "pid", "visit_date", _mentions("medical_history", "allerg", "penicillin").alias("told"))
+                .join(noted, "cid", "left").where("told or noted").groupBy("pid").agg(F.min("visit_date").alias("recorded_on")))
+    prescribed = db.treatment_info.where(_mentions("prescription", "penicillin") | _mentions("prescription", "amoxicillin"))
+    return (unique_treatments(prescribed, "did", "treatment_date", "prescription").join(db.diagnosis_info.select("did", "cid"), "did")
+            .join(visits.select("cid", "pid"), "cid").join(allergic, "pid")
+            .select("tid", "pid", "treatment_date", "prescription", "recorded_on", (F.col("recorded_on") <= F.col("treatment_date")).alias("known_before")))

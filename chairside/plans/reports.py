@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.operators import audit, billing, cascade, cleaning, clinical, histories, identity, integrity, payments, revenue
+from chairside.operators import audit, billing, cascade, cleaning, clinical, histories, identity, integrity, payments, revenue, sequences
 from chairside.sources.tables import load_tables
 
 
@@ -244,6 +244,14 @@ def insurer_collection_rates(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Care over time, and revenue with subtotals.
+def allergy_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return audit.allergy_conflicts(_db(spark, path))
+
+
+def treatment_sequences(spark: SparkSession, path: str) -> DataFrame:
+    return sequences.treatment_sequences(_db(spark, path))
+
+
 def untreated_over_time(spark: SparkSession, path: str) -> DataFrame:
     return histories.untreated_over_time(_db(spark, path))
 
