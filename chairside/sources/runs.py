@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,10 @@ def adopt_run(spark: SparkSession, stored: str, path: str, run: str) -> None:
     _finish(spark, path.rstrip("/"), run, stored)
 
 
-def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All finished runs' rows, with the run in column ``run``."""
+def read_runs(spark: SparkSession, path: str, schema: StructType, without: Collection[str] = ()) -> DataFrame:
+    """The rows of all finished runs but those in ``without``, with the run in column ``run``."""
     path, columns = path.rstrip("/"), schema.names
-    folders = finished_runs(spark, path)
+    folders = {run: folder for run, folder in finished_runs(spark, path).items() if run not in without}
     own = [folder for folder in folders.values() if folder.startswith(f"{path}/")]
     full = StructType([*schema.fields]).add(RUN_COLUMN, "string")
     found = (spark.read.schema(StructType([*full.fields]).add("attempt", "string")).option("basePath", path).parquet(*own)

@@ -16,17 +16,18 @@ ids, seeded once from the stored bills when the stream starts. Each micro-batch
 
 Steps 2 and 3 read the state without the current batch's runs, so a replay
 recomputes exactly the same bills. Together with Spark's checkpointed offsets
-this gives each tid exactly one bill and each visit its fee once, and a batch
-never rescans the treatment history to learn which visits were billed.
+this gives each tid exactly one bill and each visit its fee once. The ids of the first
+bills and of their visits, by far the most, are kept in parts by hash; a micro-batch opens
+only the parts that its own ids fall into, so a small one reads little of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from chairside.operators import billing
 from chairside.sources import bills as store
@@ -36,7 +37,9 @@ from chairside.sources.tables import ClinicTables, load_tables
 from chairside.sources.workspace import ensure_checkpoint_dir, fresh_path
 
 STREAM_PREFIX = "stream-"
-#: Each micro-batch reads the stored bills once, so it should be large.
+#: Parts of the ids known before the stream started.
+PARTS = 256
+#: Each micro-batch joins diagnoses, visits and policies, so it should be large.
 BATCH_BYTES = 64 * 1024**3
 
 
@@ -44,12 +47,40 @@ def _batch_run(batch_id: int) -> str:
     return f"{STREAM_PREFIX}{batch_id:012d}"
 
 
-VISITS = StructType([StructField("cid", StringType())])
+def _part(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(PARTS)).cast("int").alias("part")
+
+
+def _keep_in_parts(ids: DataFrame, path: str, run: str) -> str:
+    """Write the one column of ``ids`` in parts as run ``run`` of the table at ``path``; returns the folder."""
+    folder = fresh_path(ids.sparkSession, "billed-ids")
+    ids.select("*", _part(*ids.columns)).repartition("part").write.partitionBy("part").parquet(folder)
+    runs.adopt_run(ids.sparkSession, folder, path, run)
+    return folder
+
+
+def _known(rows: DataFrame, column: str, parts_folder: str | None, path: str, run: str) -> DataFrame:
+    """Ids in ``column`` of the table at ``path`` that may be among those of ``rows``, without what ``run`` wrote."""
+    spark = rows.sparkSession
+    later = runs.read_runs(spark, path, StructType().add(column, "string"), (run, store.SEED_RUN) if parts_folder else (run,)).select(column)
+    if not parts_folder:
+        return later
+    parts = [row.part for row in rows.select(_part(column)).distinct().collect()]  # no more than PARTS numbers
+    return spark.read.schema(f"{column} string, part int").parquet(parts_folder).where(F.col("part").isin(parts)).select(column).union(later)
 
 
 def seed_billed_visits(db: ClinicTables, visits_path: str) -> None:
     """Write the ids of visits that already have a bill, as the seed of the visit table."""
-    runs.append_run(billing.billed_visits(db), visits_path, store.SEED_RUN)
+    _keep_in_parts(billing.billed_visits(db), visits_path, store.SEED_RUN)
+
+
+def _first_bills(spark: SparkSession, bills_path: str, index_path: str) -> str | None:
+    """Folder with the treatment ids of the first bills in parts; made anew if other bills took their place."""
+    first = runs.finished_runs(spark, bills_path).get(store.SEED_RUN)
+    if first is None:
+        return None
+    return (runs.finished_runs(spark, index_path).get(first)
+            or _keep_in_parts(spark.read.schema("tid string").parquet(first), index_path, first))
 
 
 def bill_batch(db: ClinicTables, bills_path: str, visits_path: str,
@@ -58,10 +89,9 @@ def bill_batch(db: ClinicTables, bills_path: str, visits_path: str,
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     run = _batch_run(batch_id)
-    earlier = (store.read_bills(spark, bills_path, with_run=True)
-               .where(F.col(store.RUN_COLUMN) != run).drop(store.RUN_COLUMN))
-    charged = runs.read_runs(spark, visits_path, VISITS).where(F.col(runs.RUN_COLUMN) != run).select("cid")
-    rows = billing.billable_treatments(db.with_tables(treatment_info=batch), earlier).checkpoint()
+    billed = _known(batch, "tid", _first_bills(spark, bills_path, f"{visits_path.rstrip('/')}_first_bills"), bills_path, run)
+    rows = billing.billable_treatments(db.with_tables(treatment_info=batch), billed).checkpoint()
+    charged = _known(rows, "cid", runs.finished_runs(spark, visits_path).get(store.SEED_RUN), visits_path, run)
     store.append_run(billing.price_bills(rows, charged), bills_path, run)
     runs.append_run(rows.select("cid").distinct(), visits_path, run)
 

@@ -10,6 +10,7 @@ from chairside.sources.schema import table
 from chairside.sources.tables import load_tables
 from chairside.sources.workspace import fresh_path
 from chairside.sources.runs import finished_runs
+from chairside.streaming import billing_stream
 from chairside.streaming.billing_stream import seed_billed_visits, start_stream_billing, streamed_bills
 
 
@@ -86,3 +87,13 @@ def test_an_interrupted_seed_is_written_again(spark, sf001):
     assert finished_runs(spark, visits) == {}
     seed_billed_visits(load_tables(spark, sf001), visits)
     assert list(finished_runs(spark, visits)) == ["seed"]
+
+
+def test_a_small_batch_opens_few_parts_of_the_first_bills(spark):
+    first = spark.range(2000).select(F.concat(F.lit("T"), "id").alias("tid"))
+    place = fresh_path(spark, "test_parts")
+    folder = billing_stream._keep_in_parts(first, place, "seed")
+    batch = spark.createDataFrame([("T5",), ("T5",), ("new",)], "tid string")
+    known = billing_stream._known(batch, "tid", folder, place, "stream-1")
+    assert known.count() < 40
+    assert [r.tid for r in batch.join(known, "tid", "left_anti").collect()] == ["new"]
