@@ -56,11 +56,37 @@ def removed_keys(db: ClinicTables, start: str, keys: DataFrame,
     return removed
 
 
-def apply_removals(db: ClinicTables, removed: dict[str, DataFrame]) -> ClinicTables:
-    """Drop every row whose primary key is listed in ``removed`` for its table."""
+#: Removed keys are marked in at most so many words of 64 bits, which every executor holds.
+MARK_WORDS = 1 << 20
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``keys``, moving few of the rows that stay.
+
+    Each key sets one of the marked bits by its hash. A row whose bit is not set stays
+    where it is; only the others are compared with the keys themselves. ``keys`` is
+    read several times and should be saved.
+    """
+    words = min(MARK_WORDS, keys.count() // 4 + 1)
+    code = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(code, 6), F.lit(words)).alias("_word"), F.pmod(code, F.lit(64)).cast("int")
+    marks = (keys.select(word, bit.alias("_bit")).groupBy("_word")
+             .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks")))
+    marked = rows.select("*", word).join(F.broadcast(marks), "_word", "left")
+    listed = F.coalesce(F.getbit("_marks", bit), F.lit(0)) == 1
+    return (marked.where(~listed).select(*rows.columns)
+            .unionByName(marked.where(listed).select(*rows.columns).join(keys, key, "left_anti")))
+
+
+def apply_removals(db: ClinicTables, removed: dict[str, DataFrame], saved: bool = False) -> ClinicTables:
+    """Drop every row whose primary key is listed in ``removed`` for its table.
+
+    With ``saved`` keys (see :func:`removed_keys`) most rows that stay are not shuffled.
+    """
     changes = {}
     for name, keys in removed.items():
-        changes[name] = db.get(name).join(keys, table(name).key, "left_anti")
+        key = table(name).key
+        changes[name] = without_keys(db.get(name), keys, key) if saved else db.get(name).join(keys, key, "left_anti")
     return db.with_tables(**changes)
 
 

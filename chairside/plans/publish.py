@@ -147,11 +147,11 @@ def publish_purge(db: ClinicTables, out: str, cutoff: dt.date = PURGE_CUTOFF) ->
     spark = db.patient_info.sparkSession
     old = db.consultation_info.where(F.col("visit_date") < F.lit(cutoff)).select("cid")
     removed = cascade.removed_keys(db, "consultation_info", old, materialize=True)
-    sinks.write_tables(cascade.apply_removals(db, removed), out, tuple(removed))
+    sinks.write_tables(cascade.apply_removals(db, removed, saved=True), out, tuple(removed))
     gone = reduce(DataFrame.unionByName, [
         keys.select(F.lit(name).alias("table_name"), F.col(table(name).key).cast("string").alias("key_value"))
         for name, keys in removed.items()])
-    sinks.write_table(gone.distinct(), out, CHANGES)
+    sinks.write_table(gone, out, CHANGES)  # each table's removed keys are distinct
     return spark.read.parquet(f"{out}/{CHANGES}.parquet")
 
 

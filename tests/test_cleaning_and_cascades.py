@@ -125,3 +125,14 @@ def test_cascade_delete_follows_both_paths_to_a_visit(spark):
     assert _keys(gone.diagnosis_info, "did") == ["D4", "DN"]
     assert _keys(gone.billing_info, "bid") == ["B4"]
     assert integrity.orphan_rows(gone).where(F.col("table_name") == "consultation_info").count() == 0
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_rows_without_a_removed_key_stay(spark, monkeypatch, words):
+    monkeypatch.setattr(cascade, "MARK_WORDS", words)  # one word: nearly every row looks like a removed one
+    rows = spark.createDataFrame([(f"K{i % 900}", i) for i in range(1000)] + [(None, -1)], "k string, n int")
+    keys = spark.createDataFrame([(f"K{i}",) for i in range(0, 2000, 3)], "k string")
+    left = cascade.without_keys(rows, keys, "k")
+    assert left.columns == ["k", "n"]
+    assert sorted(r.n for r in left.collect()) == [-1] + [i for i in range(1000) if i % 900 % 3]
+    assert cascade.without_keys(rows, keys.limit(0), "k").count() == 1001
