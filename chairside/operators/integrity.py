@@ -28,17 +28,18 @@ def _text(c: str) -> Column:
 
 
 def duplicate_keys(db: ClinicTables) -> DataFrame:
-    """Non-NULL values occurring in more than one row of a primary or unique key."""
-    found = []
-    for spec in TABLES:
-        for key in (spec.key, *spec.unique):
-            df = db.get(spec.name)
-            found.append(df.where(F.col(key).isNotNull())
-                         .groupBy(_text(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
-                         .where(F.col("n_rows") > 1)
-                         .select(F.lit(spec.name).alias("table_name"), F.lit(key).alias("column_name"),
-                                 "key_value", "n_rows"))
-    return _union(found)
+    """Non-NULL values occurring in more than one row of a primary or unique key.
+
+    Nearly all keys are different, so each must be held while it is counted. They are dealt
+    out to the session's full number of shuffle partitions: sorted ids compress so well that
+    Spark would otherwise merge many partitions into one task.
+    """
+    keys = _union([db.get(spec.name).where(F.col(key).isNotNull())
+                   .select(F.lit(spec.name).alias("table_name"), F.lit(key).alias("column_name"), _text(key).alias("key_value"))
+                   for spec in TABLES for key in (spec.key, *spec.unique)])
+    key = ("table_name", "column_name", "key_value")
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(parts, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
 def rule_checks(spec: Table) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chairside.operators import cascade, cleaning, integrity
 from chairside.plans import publish
 from chairside.sources.workspace import fresh_path
-from tests.helpers import D, make_db
+from tests.helpers import D, make_db, plan_text
 
 # Invented patients: P10 and P9 share a phone number; two patients have none.
 PATIENTS = [{"pid": "P10", "contact_no": "555-0100", "address": "  "},
@@ -136,3 +136,13 @@ def test_rows_without_a_removed_key_stay(spark, monkeypatch, words):
     assert left.columns == ["k", "n"]
     assert sorted(r.n for r in left.collect()) == [-1] + [i for i in range(1000) if i % 900 % 3]
     assert cascade.without_keys(rows, keys.limit(0), "k").count() == 1001
+
+
+def test_repeated_keys_are_counted_in_all_shuffle_partitions(spark):
+    db = make_db(spark, dept_info=[{"deptid": 1}, {"deptid": 1}, {"deptid": 2}],
+                 insurance_info=[{"insid": "I1", "pid": "P"}, {"insid": "i1", "pid": "P"}, {"insid": "I2"}, {"insid": "I3"}],
+                 billing_info=[{"bid": "1", "tid": "T"}] * 3)
+    found = integrity.duplicate_keys(db)
+    assert sorted(map(tuple, found.collect())) == [
+        ("billing_info", "bid", "1", 3), ("billing_info", "tid", "T", 3), ("dept_info", "deptid", "1", 2), ("insurance_info", "pid", "P", 2)]
+    assert "REPARTITION_BY_NUM" in plan_text(found)  # small partitions aren't merged into one task
