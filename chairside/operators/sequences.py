@@ -25,6 +25,16 @@ def procedure_days(db: ClinicTables) -> DataFrame:
             .select("pid", "name", F.col("treatment_date").alias("day")).distinct())
 
 
+def possible_steps(common: DataFrame, size: int) -> DataFrame:
+    """``steps, names``: the procedures that may follow each of the ``common`` sequences of ``size`` steps.
+
+    The longer sequence can only be common if it is so without its first step, too.
+    """
+    endings = (common.groupBy(F.slice("steps", 1, size - 1).alias("middle"))
+               .agg(F.collect_list(F.element_at("steps", -1)).alias("names")))
+    return common.select("steps", F.slice("steps", 2, size).alias("middle")).join(endings, "middle").select("steps", "names")
+
+
 def common_sequences(days: DataFrame, pct: int = COMMON_PCT) -> DataFrame:
     """``steps, patients`` of the closed common sequences of ``days``; ``steps`` lists their names.
 
@@ -41,16 +51,16 @@ def common_sequences(days: DataFrame, pct: int = COMMON_PCT) -> DataFrame:
                      .groupBy("pid").agg(F.collect_list(F.struct("name", "days")).alias("history")), "patient-histories")
     rows = days.groupBy("pid", F.array("name").alias("steps")).agg(F.min("day").alias("day"))
     found = []
-    while True:
-        rows = stored(rows.join(common(rows).select("steps"), "steps", "left_semi"), "common-sequences")
-        if rows.isEmpty():
-            break
-        found.append(common(rows))
-        following = F.transform("history", lambda of: F.struct(of["name"], F.get(F.filter(of["days"], lambda d: d > F.col("day")), F.lit(0)).alias("next")))
-        rows = (rows.join(history, "pid").select("pid", "steps", F.explode(following).alias("then")).where("then.next is not null")
+    while not (kept := stored(common(rows), "common-sequences")).isEmpty():
+        found.append(kept)
+        longer = stored(possible_steps(kept, len(found)), "possible-steps")
+        rows = stored(rows.join(longer.select("steps"), "steps", "left_semi"), "sequence-ends")
+        possible = F.filter("history", lambda of: F.array_contains("names", of["name"]))
+        following = F.transform(possible, lambda of: F.struct(of["name"], F.get(F.filter(of["days"], lambda d: d > F.col("day")), F.lit(0)).alias("next")))
+        rows = (rows.join(history, "pid").join(longer, "steps").select("pid", "steps", F.explode(following).alias("then")).where("then.next is not null")
                 .select("pid", F.concat("steps", F.array("then.name")).alias("steps"), F.col("then.next").alias("day")))
     if len(found) < 2:
-        return common(rows)
+        return kept
     sequences = stored(reduce(DataFrame.unionByName, found[1:]), "sequences")
     shorter = F.transform(F.sequence(F.lit(1), F.size("steps")), lambda i: F.concat(F.slice("steps", 1, i - 1), F.slice("steps", i + 1, F.size("steps"))))
     return sequences.join(sequences.select(F.explode(shorter).alias("steps"), "patients"), ["steps", "patients"], "left_anti")

@@ -68,3 +68,10 @@ def test_names_merge_and_days_order(spark):
         + [{"tid": "T9", "did": "N", "tcid": "C", "treatment_date": day("2024-01-09")}])
     assert sorted(map(tuple, sequences.treatment_sequences(db).collect())) == [("crown > filling", 2, 1), ("filling > filling", 2, 1)]
     assert sequences.treatment_sequences(make_db(spark)).collect() == []
+
+
+def test_only_steps_that_can_be_common_are_tried(spark):
+    frame = lambda *found: spark.createDataFrame([(list(steps),) for steps in found], "steps array<string>")
+    longer = lambda *found: {"".join(r.steps): sorted(r.names) for r in sequences.possible_steps(frame(*found), len(found[0])).collect()}
+    assert longer("a", "b") == {"a": ["a", "b"], "b": ["a", "b"]}
+    assert longer("ab", "bc", "bd", "dd") == {"ab": ["c", "d"], "bd": ["d"], "dd": ["d"]}
