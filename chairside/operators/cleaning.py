@@ -90,12 +90,13 @@ def dedupe_removals(db: ClinicTables, materialize: bool = False) -> dict[str, Da
     return removed_keys(db, "patient_info", duplicate_patients(db).select("pid"), materialize)
 
 
-def clean(db: ClinicTables, removed: dict[str, DataFrame] | None = None) -> ClinicTables:
+def clean(db: ClinicTables, removed: dict[str, DataFrame] | None = None, saved: bool = False) -> ClinicTables:
     """De-duplicate patients with cascade, then clean text. Idempotent.
 
-    ``removed`` may pass key sets already computed by :func:`dedupe_removals`.
+    ``removed`` may pass key sets already computed by :func:`dedupe_removals`, ``saved``
+    if they were materialized.
     """
-    return clean_text(apply_removals(db, dedupe_removals(db) if removed is None else removed))
+    return clean_text(apply_removals(db, dedupe_removals(db) if removed is None else removed, saved))
 
 
 def clean_patients_and_visits(db: ClinicTables) -> ClinicTables:
@@ -120,7 +121,7 @@ def cleaning_changes(db: ClinicTables, removed: dict[str, DataFrame] | None = No
     changed cell of a kept row; ``key_value`` is the row's first column.
     """
     removed = dedupe_removals(db) if removed is None else removed
-    frames = []
+    frames = []  # removed keys are distinct; only changed cells can repeat
     for name, keys in removed.items():
         frames.append(keys.select(F.lit(name).alias("table_name"),
                                   F.col(keys.columns[0]).cast("string").alias("key_value"),
@@ -135,8 +136,8 @@ def cleaning_changes(db: ClinicTables, removed: dict[str, DataFrame] | None = No
                                 F.col(col).alias("old"), expr.alias("new"))
                       .where(~F.col("old").eqNullSafe(F.col("new")))
                       .select(F.lit(name).alias("table_name"), "key_value",
-                              F.lit(col).alias("column_name"), F.col("new").alias("new_value")))
+                              F.lit(col).alias("column_name"), F.col("new").alias("new_value")).distinct())
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.distinct()
+    return out

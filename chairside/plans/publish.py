@@ -109,7 +109,7 @@ def publish_cleaned_tables(db: ClinicTables, out: str) -> DataFrame:
     """Write the cleaned tables and the change list below ``out``; return the change list."""
     spark = db.patient_info.sparkSession
     removed = cleaning.dedupe_removals(db, materialize=True)
-    sinks.write_tables(cleaning.clean(db, removed), out)
+    sinks.write_tables(cleaning.clean(db, removed, saved=True), out)
     sinks.write_table(cleaning.cleaning_changes(db, removed), out, CHANGES)
     return spark.read.parquet(f"{out}/{CHANGES}.parquet")
 

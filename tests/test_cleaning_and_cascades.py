@@ -146,3 +146,10 @@ def test_repeated_keys_are_counted_in_all_shuffle_partitions(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("billing_info", "bid", "1", 3), ("billing_info", "tid", "T", 3), ("dept_info", "deptid", "1", 2), ("insurance_info", "pid", "P", 2)]
     assert "REPARTITION_BY_NUM" in plan_text(found)  # small partitions aren't merged into one task
+
+
+def test_cleaning_by_saved_keys_gives_the_same_tables(spark):
+    db = _history(spark)
+    usual = cleaning.clean(db)
+    for name, rows in cleaning.clean(db, cleaning.dedupe_removals(db, materialize=True), saved=True).items():
+        assert sorted(map(str, rows.collect())) == sorted(map(str, usual.get(name).collect()))
